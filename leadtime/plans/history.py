@@ -144,3 +144,98 @@ def coverage(forecasts: DataFrame, width: int = FINE_WIDTH) -> DataFrame:
         .agg(F.count_distinct("label").alias("buckets"), F.count(F.lit(1)).alias("rows"))
         .select(*SERIES_KEYS, "day", "buckets", (F.col("buckets") / F.lit(per_day)).alias("share"), "rows")
     )
+
+
+# DuckDB statements of the history queries over a view ``forecasts``.
+_CANDIDATES_SQL = """
+SELECT *, CAST(floor((predicted_time + 450) / 900.0) AS BIGINT) * 900 AS label FROM forecasts
+WHERE station_id IS NOT NULL AND predicted_time IS NOT NULL AND model_name IN ('DMI', 'VIA')
+"""
+_SERIES_SQL = """station_id, model_name, label AS "predictedTime", prediction_offset AS "predictionOffset",
+       temperature, humidity, wind_direction AS "windDirection", wind_speed AS "windSpeed", precipitation, light"""
+
+FRESHEST_SERIES_SQL = f"""
+SELECT {_SERIES_SQL} FROM (
+  SELECT *, row_number() OVER (PARTITION BY station_id, model_name, label
+    ORDER BY prediction_offset ASC NULLS LAST, abs(predicted_time - label), row_id) AS rn
+  FROM ({_CANDIDATES_SQL})
+) WHERE rn = 1
+"""
+
+DAY_AHEAD_SERIES_SQL = f"""
+SELECT {_SERIES_SQL} FROM (
+  SELECT *, row_number() OVER (PARTITION BY station_id, model_name, label ORDER BY
+      CASE WHEN prediction_offset >= 24 THEN 0 WHEN prediction_offset < 24 THEN 1 ELSE 2 END,
+      CASE WHEN prediction_offset >= 24 THEN prediction_offset ELSE -prediction_offset END ASC NULLS LAST,
+      abs(predicted_time - label), row_id) AS rn
+  FROM ({_CANDIDATES_SQL})
+) WHERE rn = 1
+"""
+
+AS_RECEIVED_NEXT_DAY_SQL = """
+SELECT station_id, label AS "predictedTime", prediction_offset AS "predictionOffset", temperature, humidity,
+       wind_direction AS "windDirection", wind_speed AS "windSpeed", precipitation, light
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY station_id, label
+    ORDER BY prediction_offset ASC NULLS LAST, abs(predicted_time - label), row_id) AS rn
+  FROM (SELECT *, CAST(floor((predicted_time + 450) / 900.0) AS BIGINT) * 900 AS label FROM forecasts
+        WHERE model_name = '{model}' AND station_id IS NOT NULL
+          AND epoch_us(received_at) <= CAST({as_of} AS BIGINT) * 1000000
+          AND predicted_time >= {as_of} AND predicted_time < {as_of} + 86400)
+) WHERE rn = 1
+"""
+
+# Brute force: every clock ranks its own copy of the rows in its window.
+TOMORROW_REPLAY_SQL = """
+WITH clocks AS (SELECT unnest(generate_series({first}, {last}, 3600)) AS as_of),
+c AS (
+  SELECT k.as_of, f.*, CAST(floor((f.predicted_time + 450) / 900.0) AS BIGINT) * 900 AS label
+  FROM clocks k JOIN forecasts f ON f.predicted_time >= k.as_of AND f.predicted_time <= k.as_of + 86400
+  WHERE f.model_name = '{model}' AND f.station_id IS NOT NULL
+), b AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY as_of, station_id, label
+    ORDER BY prediction_offset ASC NULLS LAST, abs(predicted_time - label), row_id) AS rn FROM c) WHERE rn = 1
+), p AS (
+  SELECT *, (as_of + 86400) - (as_of + 86400) % 3600 AS h FROM b
+)
+SELECT as_of, station_id, label AS "predictedTime", prediction_offset AS "predictionOffset", temperature, humidity,
+       wind_direction AS "windDirection", wind_speed AS "windSpeed", precipitation, light
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY as_of, station_id ORDER BY
+      (label >= h AND label < h + 3600) DESC,
+      CASE WHEN label >= h AND label < h + 3600 THEN abs(label - (as_of + 86400)) ELSE -label END,
+      prediction_offset ASC NULLS LAST, label) AS pick
+  FROM p
+) WHERE pick = 1
+"""
+
+CONVERGENCE_SQL = f"""
+WITH per_lead AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY station_id, model_name, label, prediction_offset
+      ORDER BY abs(predicted_time - label), row_id) AS rn
+    FROM ({_CANDIDATES_SQL}) WHERE prediction_offset IS NOT NULL
+  ) WHERE rn = 1
+)
+SELECT station_id, model_name, label AS "predictedTime", prediction_offset AS "predictionOffset", temperature,
+  CASE WHEN isnan(temperature) OR isnan(nxt) THEN NULL ELSE temperature - nxt END AS temperature_change
+FROM (SELECT *, lead(temperature) OVER (PARTITION BY station_id, model_name, label ORDER BY prediction_offset) AS nxt
+      FROM per_lead)
+"""
+
+RUN_INVENTORY_SQL = """
+SELECT station_id, model_name,
+  CAST(floor((predicted_time - 3600 * CAST(prediction_offset AS BIGINT)) / 3600.0) AS BIGINT) * 3600 AS issue_hour,
+  count(*) AS rows, min(prediction_offset) AS min_offset, max(prediction_offset) AS max_offset,
+  min(received_at) AS first_received, max(received_at) AS last_received
+FROM (SELECT DISTINCT * FROM forecasts)
+WHERE station_id IS NOT NULL AND predicted_time IS NOT NULL AND model_name IN ('DMI', 'VIA')
+  AND prediction_offset IS NOT NULL
+GROUP BY ALL
+"""
+
+COVERAGE_SQL = f"""
+SELECT station_id, model_name, CAST(to_timestamp(label) AT TIME ZONE 'UTC' AS DATE) AS day,
+  count(DISTINCT label) AS buckets, count(DISTINCT label) / 96.0 AS share, count(DISTINCT row_id) AS rows
+FROM ({_CANDIDATES_SQL}) GROUP BY ALL
+"""

@@ -193,3 +193,101 @@ def hourly_counts(observations: DataFrame) -> DataFrame:
     return rows.groupBy("station_id", floor_to("time", HOUR).alias("hour_start")).agg(
         F.count_distinct("row_id").alias("readings")
     )
+
+
+# DuckDB statements of the quality reports over views ``forecasts``, ``observations``, ``requests``.
+DUPLICATE_DELIVERIES_SQL = """
+SELECT row_id, count(*) AS copies, min(received_at) AS first_received FROM forecasts
+GROUP BY row_id HAVING count(*) > 1
+"""
+
+CONFLICTING_REVISIONS_SQL = """
+SELECT station_id, model_name, predicted_time, prediction_offset,
+  count(DISTINCT (temperature, humidity, wind_direction, wind_speed, precipitation, light)) AS versions,
+  list_sort(list(row_id)) AS row_ids
+FROM (SELECT DISTINCT * FROM forecasts)
+WHERE station_id IS NOT NULL AND model_name IS NOT NULL AND predicted_time IS NOT NULL
+  AND prediction_offset IS NOT NULL
+GROUP BY ALL
+HAVING count(*) >= 2
+   AND count(DISTINCT (temperature, humidity, wind_direction, wind_speed, precipitation, light)) >= 2
+"""
+
+READING_DUPLICATES_SQL = """
+SELECT station_id, time, count(*) AS readings,
+  count(DISTINCT (temperature, humidity, wind_direction, wind_speed, precipitation, light)) > 1 AS conflicting
+FROM (SELECT DISTINCT * FROM observations)
+WHERE station_id IS NOT NULL AND time IS NOT NULL
+GROUP BY ALL HAVING count(*) >= 2
+"""
+
+READING_GAPS_SQL = """
+SELECT station_id, time AS gap_start, nxt AS gap_end, nxt - time AS gap_seconds FROM (
+  SELECT station_id, time, lead(time) OVER (PARTITION BY station_id ORDER BY time) AS nxt
+  FROM (SELECT DISTINCT station_id, time FROM observations WHERE station_id IS NOT NULL AND time IS NOT NULL)
+) WHERE nxt - time > {min_gap}
+"""
+
+LATE_ARRIVALS_SQL = """
+SELECT 'forecasts' AS table_name, station_id, count(*) AS rows,
+  count(*) FILTER (WHERE epoch_us(received_at) > CAST(predicted_time AS BIGINT) * 1000000) AS late_rows,
+  max(CAST(floor(epoch_us(received_at) / 1000000.0) AS BIGINT) - predicted_time) AS max_delay_seconds
+FROM (SELECT DISTINCT * FROM forecasts) WHERE station_id IS NOT NULL AND predicted_time IS NOT NULL GROUP BY ALL
+UNION ALL
+SELECT 'observations', station_id, count(*),
+  count(*) FILTER (WHERE epoch_us(received_at) > (CAST(time AS BIGINT) + 3600) * 1000000),
+  max(CAST(floor(epoch_us(received_at) / 1000000.0) AS BIGINT) - time)
+FROM (SELECT DISTINCT * FROM observations) WHERE station_id IS NOT NULL AND time IS NOT NULL GROUP BY ALL
+"""
+
+FUTURE_DATED_SQL = """
+SELECT DISTINCT row_id, station_id, time, received_at,
+  time - CAST(floor(epoch_us(received_at) / 1000000.0) AS BIGINT) AS ahead_seconds
+FROM observations
+WHERE time IS NOT NULL AND time - CAST(floor(epoch_us(received_at) / 1000000.0) AS BIGINT) > 300
+"""
+
+
+def _violations_sql(table: str) -> str:
+    parts = []
+    for m, (lo, hi, hi_open) in MEASURE_LIMITS.items():
+        outside = f"{m} < {lo}"
+        if hi is not None:
+            outside += f" OR {m} {'>=' if hi_open else '>'} {hi}"
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{m}' AS measure, count(*) AS rows, "
+            f"count(*) FILTER (WHERE {m} IS NULL) AS nulls, count(*) FILTER (WHERE isnan({m})) AS nans, "
+            f"count(*) FILTER (WHERE {m} IS NOT NULL AND NOT isnan({m}) AND ({outside})) AS out_of_range "
+            f"FROM (SELECT DISTINCT * FROM {table})"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+MEASURE_VIOLATIONS_SQL = _violations_sql("forecasts") + "\nUNION ALL\n" + _violations_sql("observations")
+
+
+def _null_profile_sql() -> str:
+    parts = []
+    for table, schema in S.TABLES.items():
+        for f in schema.fields:
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, count(*) AS rows, "
+                f"count(*) FILTER (WHERE {f.name} IS NULL) AS nulls FROM {table}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+NULL_PROFILE_SQL = _null_profile_sql()
+
+MODEL_NAME_VARIANTS_SQL = """
+SELECT model_name, count(*) AS rows,
+  CASE WHEN upper(regexp_replace(model_name, '^\\s+|\\s+$', '', 'g')) IN ('DMI', 'VIA')
+       THEN upper(regexp_replace(model_name, '^\\s+|\\s+$', '', 'g')) END AS canonical,
+  coalesce(model_name IN ('DMI', 'VIA'), false) AS exact
+FROM forecasts GROUP BY model_name
+"""
+
+HOURLY_COUNTS_SQL = """
+SELECT station_id, CAST(floor(time / 3600.0) AS BIGINT) * 3600 AS hour_start, count(DISTINCT row_id) AS readings
+FROM observations WHERE station_id IS NOT NULL AND time IS NOT NULL GROUP BY ALL
+"""

@@ -267,3 +267,121 @@ def latest_with_forecast(observations: DataFrame, forecasts: DataFrame, model: s
     return latest.join(best, ["station_id", "label"], "left").select(
         "station_id", "time", "temperature", "forecast_offset", "forecast_temperature"
     )
+
+
+# DuckDB statements of the verification queries over views ``forecasts`` and ``observations``.
+_USABLE = "({c} IS NOT NULL AND NOT isnan({c}) AND {c} BETWEEN -90 AND 60)"
+_GRID_SQL = """
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY station_id, label ORDER BY abs(time - label), row_id) AS rn
+  FROM (SELECT *, CAST(floor((time + 450) / 900.0) AS BIGINT) * 900 AS label FROM observations
+        WHERE station_id IS NOT NULL AND time IS NOT NULL)
+) WHERE rn = 1
+"""
+
+
+def _day_ahead_pairs_sql() -> str:
+    from leadtime.plans.history import DAY_AHEAD_SERIES_SQL
+
+    return f"""
+SELECT s.station_id, s.model_name, s."predictedTime", s."predictionOffset",
+       s.temperature AS forecast_temperature, g.temperature AS observed_temperature,
+       s.temperature - g.temperature AS error
+FROM ({DAY_AHEAD_SERIES_SQL}) s JOIN ({_GRID_SQL}) g ON g.station_id = s.station_id AND g.label = s."predictedTime"
+WHERE {_USABLE.format(c='s.temperature')} AND {_USABLE.format(c='g.temperature')}
+"""
+
+
+DAY_AHEAD_PAIRS_SQL = _day_ahead_pairs_sql()
+
+# Brute force: every forecast row against every reading of its station within 300 s.
+ROW_PAIRS_SQL = f"""
+WITH f AS (
+  SELECT DISTINCT row_id, station_id, model_name, predicted_time, prediction_offset, temperature FROM forecasts
+  WHERE station_id IS NOT NULL AND predicted_time IS NOT NULL AND model_name IN ('DMI', 'VIA')
+    AND prediction_offset IS NOT NULL
+), m AS (
+  SELECT f.*, o.temperature AS observed_temperature, row_number() OVER (PARTITION BY f.row_id
+      ORDER BY abs(o.time - f.predicted_time), o.row_id) AS rn
+  FROM f JOIN observations o ON o.station_id = f.station_id AND abs(o.time - f.predicted_time) <= 300
+)
+SELECT row_id, station_id, model_name, predicted_time, prediction_offset, temperature AS forecast_temperature,
+       observed_temperature, temperature - observed_temperature AS error
+FROM m WHERE rn = 1 AND {_USABLE.format(c='temperature')} AND {_USABLE.format(c='observed_temperature')}
+"""
+
+ERROR_BY_LEAD_SQL = f"""
+SELECT model_name, prediction_offset, count(*) AS pairs, avg(abs(error)) AS mae, avg(error) AS bias,
+       sqrt(avg(error * error)) AS rmse
+FROM ({ROW_PAIRS_SQL}) GROUP BY ALL
+"""
+
+SKILL_SQL = f"""
+SELECT station_id, dmi_pairs, dmi_mae, via_pairs, via_mae,
+  CASE WHEN dmi_mae IS NULL OR via_mae IS NULL THEN NULL WHEN via_mae < dmi_mae THEN 'VIA' ELSE 'DMI' END
+    AS better_model
+FROM (
+  SELECT station_id,
+    count(*) FILTER (WHERE model_name = 'DMI') AS dmi_pairs, avg(abs(error)) FILTER (WHERE model_name = 'DMI') AS dmi_mae,
+    count(*) FILTER (WHERE model_name = 'VIA') AS via_pairs, avg(abs(error)) FILTER (WHERE model_name = 'VIA') AS via_mae
+  FROM ({DAY_AHEAD_PAIRS_SQL}) GROUP BY station_id
+)
+"""
+
+WORST_STATIONS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY mae DESC, station_id) AS INTEGER) AS rank, station_id, pairs, mae FROM (
+  SELECT station_id, count(*) AS pairs, avg(abs(error)) AS mae FROM ({DAY_AHEAD_PAIRS_SQL})
+  WHERE model_name = '{{model}}' GROUP BY station_id HAVING count(*) >= 20
+) ORDER BY mae DESC, station_id LIMIT 10
+"""
+
+
+def _tomorrow_sql() -> str:
+    from leadtime.plans.history import TOMORROW_REPLAY_SQL
+
+    return f"""
+SELECT r.as_of, r.station_id, r."predictedTime", r.temperature AS forecast_temperature,
+       g.temperature AS observed_temperature, r.temperature - g.temperature AS error
+FROM ({TOMORROW_REPLAY_SQL}) r JOIN ({_GRID_SQL}) g ON g.station_id = r.station_id AND g.label = r."predictedTime"
+WHERE {_USABLE.format(c='r.temperature')} AND {_USABLE.format(c='g.temperature')}
+"""
+
+
+TOMORROW_VERIFICATION_SQL = _tomorrow_sql()
+
+BIAS_CORRECTION_SQL = f"""
+WITH p AS (
+  SELECT *, CASE WHEN prediction_offset BETWEEN 0 AND 23 THEN 0 WHEN prediction_offset BETWEEN 24 AND 47 THEN 1
+                 WHEN prediction_offset BETWEEN 48 AND 95 THEN 2 ELSE 3 END AS lead_band
+  FROM ({ROW_PAIRS_SQL})
+), fit AS (
+  SELECT model_name, lead_band, count(*) AS pairs,
+    CASE WHEN var_pop(forecast_temperature) > 0
+         THEN regr_intercept(observed_temperature, forecast_temperature) END AS intercept,
+    CASE WHEN var_pop(forecast_temperature) > 0
+         THEN regr_slope(observed_temperature, forecast_temperature) END AS slope,
+    avg(abs(forecast_temperature - observed_temperature)) AS mae_before
+  FROM p GROUP BY ALL
+)
+SELECT fit.model_name, CAST(fit.lead_band AS INTEGER) AS lead_band, fit.pairs, fit.intercept, fit.slope,
+       fit.mae_before, avg(abs(fit.intercept + fit.slope * p.forecast_temperature - p.observed_temperature)) AS mae_after
+FROM fit JOIN p USING (model_name, lead_band)
+GROUP BY fit.model_name, fit.lead_band, fit.pairs, fit.intercept, fit.slope, fit.mae_before
+"""
+
+LATEST_WITH_FORECAST_SQL = """
+WITH l AS (
+  SELECT *, CAST(floor((time + 450) / 900.0) AS BIGINT) * 900 AS label FROM (
+    SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY time DESC, row_id) AS rn
+    FROM observations WHERE station_id IS NOT NULL AND time IS NOT NULL) WHERE rn = 1
+), f AS (
+  SELECT * FROM (
+    SELECT l.station_id, fc.prediction_offset, fc.temperature, row_number() OVER (PARTITION BY l.station_id
+      ORDER BY fc.prediction_offset ASC NULLS LAST, abs(fc.predicted_time - l.label), fc.row_id) AS rn
+    FROM l JOIN forecasts fc ON fc.station_id = l.station_id AND fc.model_name = '{model}'
+      AND CAST(floor((fc.predicted_time + 450) / 900.0) AS BIGINT) * 900 = l.label
+  ) WHERE rn = 1
+)
+SELECT l.station_id, l.time, l.temperature, f.prediction_offset AS forecast_offset, f.temperature AS forecast_temperature
+FROM l LEFT JOIN f USING (station_id)
+"""
