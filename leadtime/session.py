@@ -6,6 +6,7 @@ the cluster names in ``spark.checkpoint.dir`` (or a folder the caller passes).
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,18 +37,15 @@ def build_session(master: str = "local[*]", app: str = "leadtime", shuffle_parti
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder.
+    """The cluster's shared folder for the jobs' own tables and checkpoints.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).  When neither
-    is set the caller must pass an output folder explicitly.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).  When the
+    session names neither, the jobs keep their tables beside the managed tables, under
+    the session's ``spark.sql.warehouse.dir``.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir on the session or pass an output folder"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_leadtime"
     return root.rstrip("/")
 
 
@@ -59,6 +57,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def source_folder(spark: SparkSession, job: str, source: str) -> str:
+    """A stable folder for ``job`` over ``source``: reruns over the same input find their earlier work."""
+    digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_root(spark)}/leadtime/{job}/{digest}"
+
+
 def new_run_folder(spark: SparkSession, job: str, out: str | None = None) -> str:
     """A fresh folder for one run of ``job``: under ``out`` when given, else under the shared root."""
     base = out.rstrip("/") if out else f"{shared_root(spark)}/leadtime/{job}"

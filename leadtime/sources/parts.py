@@ -1,0 +1,105 @@
+"""Tables kept as Parquet folders plus a commit log, for writes that are atomic,
+resumable and never delete anything.
+
+A table is a set of *parts*, each identified by a key (a day, a partition of a clean
+table, a stream epoch, a step of a job).  Writing a part puts its rows into a fresh
+folder that nothing reads yet; a *commit* then records, in one small JSON file, which
+folder now holds each of one or more keys.  Readers take, per key, the folder of the
+latest commit naming it, so a commit is all or nothing: a job stopped before its commit
+leaves the table as it was, and a restarted job simply writes new folders.  Folders
+that lost their key stay on disk for audit; nothing here removes files.
+
+Delta Lake or Apache Iceberg give the same guarantees with more features; this log is
+the minimum the jobs need when neither is on the classpath.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+LOG_SCHEMA = T.StructType([
+    T.StructField("key", T.StringType()),
+    T.StructField("folder", T.StringType()),
+    T.StructField("rows", T.LongType()),
+    T.StructField("committed_at", T.StringType()),
+])
+
+
+class CommitConflict(RuntimeError):
+    """Another writer committed the same commit number first."""
+
+
+class PartTable:
+    """A table of keyed parts under ``root`` (``root/_log`` holds the commits)."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.log = f"{self.root}/_log"
+
+    def _log_rows(self) -> list:
+        try:
+            df = self.spark.read.json(self.log)
+        except AnalysisException:
+            return []
+        if "commit" not in df.columns or "key" not in df.columns:
+            return []
+        # One row per key and commit; bounded by the number of keys times commits.
+        return df.select("commit", "key", "folder", "rows").collect()
+
+    def state(self) -> dict[str, tuple[str, int]]:
+        """Current folder and row count per key (removed keys are absent)."""
+        latest: dict[str, tuple[int, str, int]] = {}
+        for r in self._log_rows():
+            if r["key"] not in latest or r["commit"] > latest[r["key"]][0]:
+                latest[r["key"]] = (r["commit"], r["folder"], r["rows"])
+        return {k: (folder, rows) for k, (_, folder, rows) in latest.items() if folder}
+
+    def last_commit(self) -> int:
+        rows = self._log_rows()
+        return max((r["commit"] for r in rows), default=0)
+
+    def keys(self) -> set[str]:
+        return set(self.state())
+
+    def new_folder(self) -> str:
+        return f"{self.root}/data/{uuid.uuid4().hex}"
+
+    def write_part(self, df: DataFrame, partition_by: list[str] | None = None) -> tuple[str, int]:
+        """Write rows into a fresh folder; returns the folder and the row count written."""
+        folder = self.new_folder()
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(folder)
+        rows = self.spark.read.parquet(folder).count()
+        return folder, rows
+
+    def commit(self, parts: dict[str, tuple[str | None, int]], expected_last: int | None = None) -> int:
+        """Atomically point each key at its folder (``None`` removes the key)."""
+        last = self.last_commit()
+        if expected_last is not None and last != expected_last:
+            raise CommitConflict(f"table moved from commit {expected_last} to {last}")
+        number = last + 1
+        now = dt.datetime.now(dt.timezone.utc).isoformat()
+        records = [(k, folder or "", int(rows), now) for k, (folder, rows) in parts.items()]
+        try:
+            self.spark.createDataFrame(records, LOG_SCHEMA).coalesce(1).write.mode("errorifexists").json(
+                f"{self.log}/commit={number}"
+            )
+        except AnalysisException as exc:
+            raise CommitConflict(f"commit {number} already exists") from exc
+        return number
+
+    def read(self, schema: T.StructType, keys: list[str] | None = None) -> DataFrame:
+        """Rows of the current parts (all, or those of ``keys``), with ``schema``."""
+        state = self.state()
+        folders = [state[k][0] for k in sorted(state) if keys is None or k in keys]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*folders)
