@@ -67,8 +67,8 @@ def backfill_days(spark: SparkSession, forecasts: DataFrame, out: str, days_per_
             break
         group = todo[i:i + days_per_job]
         folder = table.new_folder()
-        series_for_days(forecasts, group[0], group[-1]).write.mode("errorifexists").partitionBy(
-            "label_day").parquet(folder)
+        series = series_for_days(forecasts, group[0], group[-1]).hint("rebalance", "label_day")
+        series.write.mode("errorifexists").partitionBy("label_day").parquet(folder)
         counts = written_counts(spark, folder, "label_day")
         table.commit({str(d): (f"{folder}/label_day={d}", counts.get(str(d), 0)) for d in group})
         jobs += 1

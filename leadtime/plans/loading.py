@@ -89,20 +89,25 @@ def written_counts(spark: SparkSession, folder: str, column: str) -> dict[str, i
     return {r[column]: r["n"] for r in rows}
 
 
-def merge_by_row_id(table: PartTable, batch: DataFrame, schema: T.StructType, partition_by: tuple[str, ...]) -> int:
+def merge_by_row_id(table: PartTable, batch: DataFrame, schema: T.StructType, partition_by: tuple[str, ...],
+                    ids_move: bool = True) -> int:
     """Merge ``batch`` into ``table`` by ``row_id``: new ids inserted, existing ids replaced.
 
     Only partitions that receive batch rows, or hold an older copy of a batch id, are
     rewritten.  Their list is the distinct partition keys of those rows, collected to the
-    driver; it is bounded by the number of partitions, not by rows.  Returns the commit.
+    driver; it is bounded by the number of partitions, not by rows.  With
+    ``ids_move=False`` (rows never change under their ``row_id``, as for re-deliveries)
+    older copies can only sit in the batch's own partitions, and the rest of the table
+    is not read.  Returns the commit number.
     """
     before = table.last_commit()
     batch = batch.dropDuplicates(["row_id"]).withColumn(PART, _part_key(partition_by))
-    existing = table.read(schema).withColumn(PART, _part_key(partition_by))
-    holders = existing.select("row_id", PART).join(batch.select("row_id"), "row_id", "left_semi")
-    touched = sorted(
-        r[PART] for r in batch.select(PART).union(holders.select(PART)).distinct().collect()
-    )
+    keys = batch.select(PART)
+    if ids_move:
+        existing = table.read(schema).withColumn(PART, _part_key(partition_by))
+        holders = existing.select("row_id", PART).join(batch.select("row_id"), "row_id", "left_semi")
+        keys = keys.union(holders.select(PART))
+    touched = sorted(r[PART] for r in keys.distinct().collect())
     if not touched:
         return before
     kept = (
@@ -112,7 +117,7 @@ def merge_by_row_id(table: PartTable, batch: DataFrame, schema: T.StructType, pa
     )
     merged = kept.unionByName(batch).select(*[f.name for f in schema.fields], PART)
     folder = table.new_folder()
-    merged.write.mode("errorifexists").partitionBy(PART).parquet(folder)
+    merged.hint("rebalance", PART).write.mode("errorifexists").partitionBy(PART).parquet(folder)
     counts = written_counts(table.spark, folder, PART)
     parts = {k: ((f"{folder}/{PART}={k}", counts[k]) if k in counts else (None, 0)) for k in touched}
     return table.commit(parts, expected_last=before)
@@ -138,18 +143,38 @@ class Store:
         return self.quarantine(spec).read(spec.quarantine_schema())
 
 
-def load(store: Store, raw: DataFrame, spec: TableSpec) -> DataFrame:
+def load(store: Store, raw: DataFrame, spec: TableSpec, ids_move: bool = True) -> DataFrame:
     """Clean ``raw`` rows, merge them into the clean table and their rejects into quarantine.
 
     Loading the same rows again rewrites the same partitions with the same content.
     Returns the clean table as committed.
     """
     clean, rejected = split(raw, spec)
-    merge_by_row_id(store.quarantine(spec), rejected, spec.quarantine_schema(), ("reason",))
-    merge_by_row_id(store.clean(spec), clean, spec.clean, spec.partition_by)
+    merge_by_row_id(store.quarantine(spec), rejected, spec.quarantine_schema(), ("reason",), ids_move)
+    merge_by_row_id(store.clean(spec), clean, spec.clean, spec.partition_by, ids_move)
     return store.read_clean(spec)
 
 
+def append_new(store: Store, raw: DataFrame, spec: TableSpec) -> list[str]:
+    """Add rows whose ``row_id`` is not loaded yet; returns the clean partitions touched.
+
+    Rows are immutable under their ``row_id`` (a re-delivery is an exact copy), so only
+    the batch's own partitions are read to find ids already loaded, and a batch replayed
+    after a failure adds nothing twice.
+    """
+    clean, rejected = split(raw, spec)
+    merge_by_row_id(store.quarantine(spec), rejected, spec.quarantine_schema(), ("reason",), ids_move=False)
+    clean = clean.withColumn(PART, _part_key(spec.partition_by))
+    touched = sorted(r[PART] for r in clean.select(PART).distinct().collect())
+    if not touched:
+        return []
+    table = store.clean(spec)
+    loaded = table.read(spec.clean, touched).select("row_id")
+    new = clean.join(loaded, "row_id", "left_anti").drop(PART)
+    merge_by_row_id(table, new, spec.clean, spec.partition_by, ids_move=False)
+    return touched
+
+
 # DuckDB statements of the clean tables over views ``forecasts`` and ``observations``.
 CLEAN_FORECASTS_SQL = """
 SELECT DISTINCT *, CAST(to_timestamp(predicted_time) AT TIME ZONE 'UTC' AS DATE) AS day FROM forecasts
