@@ -168,3 +168,26 @@ def approx_busiest_stations(spark: SparkSession, source: str) -> DataFrame:
 def observations_on_grid(spark: SparkSession, source: str) -> DataFrame:
     """Readings snapped to the 15-minute forecast grid."""
     return readings.on_forecast_grid(read_observations(spark, source))
+
+
+def rain_occurrence_classifier(spark: SparkSession, source: str, split_at: int = D.RAIN_SPLIT) -> DataFrame:
+    """Held-out quality of a per-model rain classifier trained on earlier buckets."""
+    from leadtime.plans import learning
+
+    _, metrics = learning.rain_classifier(spark, read_forecasts(spark, source), read_observations(spark, source),
+                                          split_at)
+    return metrics
+
+
+def observation_anomaly_detector(spark: SparkSession, source: str, threshold: float = 5.0) -> DataFrame:
+    """Every reading scored against its station and hour of day, with an anomaly flag."""
+    from leadtime.plans import learning
+
+    return learning.reading_anomalies(read_observations(spark, source), threshold)
+
+
+def station_climate_clusters(spark: SparkSession, source: str, k: int = 4) -> DataFrame:
+    """Stations grouped by their average daily temperature and humidity cycle."""
+    from leadtime.plans import learning
+
+    return learning.climate_clusters(read_observations(spark, source), k)[1]
