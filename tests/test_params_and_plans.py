@@ -67,9 +67,12 @@ def test_around_now_scans_once(spark, small):
 
 def test_request_join_is_an_equi_join_on_slots(spark, small):
     text = plan(calls.forecast_for_requests(spark, small))
-    assert "BroadcastNestedLoopJoin" not in text.replace("BroadcastNestedLoopJoin BuildRight, Cross", "")
-    assert "SortMergeJoin" in text or "BroadcastHashJoin" in text or "ShuffledHashJoin" in text
-    assert "__slot" in text
+    tree = text.split("\n\n")[0]
+    # The only nested loop joins the one-row span of the forecast times.
+    assert tree.count("BroadcastNestedLoopJoin") == 1
+    equi = [n for n in ("SortMergeJoin", "BroadcastHashJoin", "ShuffledHashJoin") if n in tree]
+    assert equi
+    assert re.search(r"Left keys \[3\]: \[station_id#\d+L, model_name#\d+, __slot#\d+L\]", text)
 
 
 def test_observation_range_prunes_columns(spark, small):
