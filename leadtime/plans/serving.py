@@ -22,6 +22,7 @@ from leadtime import schema as S
 from leadtime.functions import params as P
 from leadtime.functions.timegrid import DAY, FINE_WIDTH, HOUR, bucket_label, horizon_width
 from leadtime.operators.ranking import first_per_group, freshest_per_bucket
+from leadtime.operators.timeline import filter_model, filter_relative_window
 
 KEYS = ("station_id",)
 
@@ -29,12 +30,10 @@ KEYS = ("station_id",)
 def candidates(forecasts: DataFrame, model: str, lo: int, hi: int, closed: bool = False,
                keys: Sequence[str] = KEYS) -> DataFrame:
     """Rows of one model (exact match) with non-null keys and ``lo <= t < hi`` (``<= hi`` if closed)."""
-    t = F.col("predicted_time")
-    upper = t <= F.lit(int(hi)) if closed else t < F.lit(int(hi))
-    cond = (F.col("model_name") == F.lit(model)) & (t >= F.lit(int(lo))) & upper
+    rows = filter_relative_window(filter_model(forecasts, model), lo, back=0, ahead=hi - lo, closed=closed)
     for k in keys:
-        cond = cond & F.col(k).isNotNull()
-    return forecasts.where(cond)
+        rows = rows.where(F.col(k).isNotNull())
+    return rows
 
 
 def _served(ranked: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -152,3 +152,29 @@ def test_repartitioning_changes_nothing(spark, small):
     a = serving.around_now(fc, 1743511980).collect()
     b = serving.around_now(fc.repartition(13), 1743511980).collect()
     assert list(map(str, a)) == list(map(str, b))
+
+
+def test_one_pass_forms_equal_operator_compositions(spark, small):
+    """The fused this-time-tomorrow and around-now plans equal their two-branch compositions."""
+    from pyspark.sql import functions as F
+
+    from leadtime.operators import timeline as TL
+    from leadtime.operators.ranking import day_ahead_per_bucket, freshest_per_bucket
+    from leadtime.sources.tables import read_forecasts
+
+    fc = read_forecasts(spark, small)
+    for as_of in (1743511980, 1743327140, 1743292800):
+        rows = TL.bucket_fixed(serving.candidates(fc, "DMI", as_of, as_of + 86400, closed=True))
+        buckets = freshest_per_bucket(rows, ["station_id"])
+        preferred = TL.nearest_bucket(TL.filter_target_hour(buckets, as_of + 86400), as_of + 86400)
+        composed = TL.prefer_or_fallback(preferred, TL.latest_bucket(buckets))
+        want = sorted(map(str, S.project_forecast(composed).collect()))
+        assert sorted(map(str, serving.this_time_tomorrow(fc, as_of).collect())) == want
+
+        past = TL.bucket_fixed(serving.candidates(fc, "DMI", as_of - 86400, as_of))
+        future = TL.bucket_fixed(serving.candidates(fc, "DMI", as_of, as_of + 86400))
+        spliced = TL.splice_timeline(
+            S.project_forecast(day_ahead_per_bucket(past, ["station_id"])).withColumn("side", F.lit(0)),
+            S.project_forecast(freshest_per_bucket(future, ["station_id"])).withColumn("side", F.lit(1)),
+        ).orderBy("station_id", "side", "predictedTime").drop("side")
+        assert list(map(str, serving.around_now(fc, as_of).collect())) == list(map(str, spliced.collect()))
