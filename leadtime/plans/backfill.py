@@ -70,6 +70,7 @@ def backfill_days(spark: SparkSession, forecasts: DataFrame, out: str, days_per_
         series = series_for_days(forecasts, group[0], group[-1]).hint("rebalance", "label_day")
         series.write.mode("errorifexists").partitionBy("label_day").parquet(folder)
         counts = written_counts(spark, folder, "label_day")
-        table.commit({str(d): (f"{folder}/label_day={d}", counts.get(str(d), 0)) for d in group})
+        table.commit({str(d): ((f"{folder}/label_day={d}", counts[str(d)]) if str(d) in counts else None)
+                      for d in group})
         jobs += 1
     return table.read(SERIES_SCHEMA)

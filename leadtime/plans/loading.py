@@ -89,37 +89,52 @@ def written_counts(spark: SparkSession, folder: str, column: str) -> dict[str, i
     return {r[column]: r["n"] for r in rows}
 
 
+def _stage(table: PartTable, rows: DataFrame, schema: T.StructType, partition_by: tuple[str, ...]):
+    """Write rows into a fresh folder partitioned by their part key; returns it and rows per key."""
+    folder = table.new_folder()
+    (rows.withColumn(PART, _part_key(partition_by)).select(*[f.name for f in schema.fields], PART)
+     .hint("rebalance", PART).write.mode("errorifexists").partitionBy(PART).parquet(folder))
+    return folder, written_counts(table.spark, folder, PART)
+
+
 def merge_by_row_id(table: PartTable, batch: DataFrame, schema: T.StructType, partition_by: tuple[str, ...],
                     ids_move: bool = True) -> int:
     """Merge ``batch`` into ``table`` by ``row_id``: new ids inserted, existing ids replaced.
 
-    Only partitions that receive batch rows, or hold an older copy of a batch id, are
-    rewritten.  Their list is the distinct partition keys of those rows, collected to the
-    driver; it is bounded by the number of partitions, not by rows.  With
+    The batch is computed once, into a staged folder partitioned like the table.  The
+    partitions it fills, plus (when ``ids_move``) those holding an older copy of one of
+    its ids, are the touched partitions: their remaining rows are rewritten into a second
+    folder, and one commit points each touched partition at its staged and rewritten
+    rows.  Untouched partitions are not read.  The lists of partition keys are collected
+    to the driver; they are bounded by the number of partitions, not by rows.  With
     ``ids_move=False`` (rows never change under their ``row_id``, as for re-deliveries)
-    older copies can only sit in the batch's own partitions, and the rest of the table
-    is not read.  Returns the commit number.
+    older copies can only sit in the batch's own partitions.  Returns the commit number.
     """
     before = table.last_commit()
-    batch = batch.dropDuplicates(["row_id"]).withColumn(PART, _part_key(partition_by))
-    keys = batch.select(PART)
-    if ids_move:
-        existing = table.read(schema).withColumn(PART, _part_key(partition_by))
-        holders = existing.select("row_id", PART).join(batch.select("row_id"), "row_id", "left_semi")
-        keys = keys.union(holders.select(PART))
-    touched = sorted(r[PART] for r in keys.distinct().collect())
-    if not touched:
+    spark = table.spark
+    staged, staged_counts = _stage(table, batch.dropDuplicates(["row_id"]), schema, partition_by)
+    if not staged_counts:
         return before
-    kept = (
-        table.read(schema, touched)
-        .join(batch.select("row_id"), "row_id", "left_anti")
-        .withColumn(PART, _part_key(partition_by))
-    )
-    merged = kept.unionByName(batch).select(*[f.name for f in schema.fields], PART)
-    folder = table.new_folder()
-    merged.hint("rebalance", PART).write.mode("errorifexists").partitionBy(PART).parquet(folder)
-    counts = written_counts(table.spark, folder, PART)
-    parts = {k: ((f"{folder}/{PART}={k}", counts[k]) if k in counts else (None, 0)) for k in touched}
+    part_schema = T.StructType([*schema.fields, T.StructField(PART, T.StringType())])
+    batch_ids = spark.read.schema(part_schema).parquet(staged).select("row_id")
+    state = table.state()
+    touched = set(staged_counts)
+    if ids_move and state:
+        holders = table.read(schema).withColumn(PART, _part_key(partition_by)).join(batch_ids, "row_id", "left_semi")
+        touched |= {r[PART] for r in holders.select(PART).distinct().collect()}
+    existing = sorted(k for k in touched if k in state)
+    kept, kept_counts = None, {}
+    if existing:
+        remaining = table.read(schema, existing).join(batch_ids, "row_id", "left_anti")
+        kept, kept_counts = _stage(table, remaining, schema, partition_by)
+    parts = {}
+    for k in sorted(touched):
+        entries = []
+        if k in staged_counts:
+            entries.append((f"{staged}/{PART}={k}", staged_counts[k]))
+        if k in kept_counts:
+            entries.append((f"{kept}/{PART}={k}", kept_counts[k]))
+        parts[k] = entries
     return table.commit(parts, expected_last=before)
 
 
@@ -159,19 +174,24 @@ def append_new(store: Store, raw: DataFrame, spec: TableSpec) -> list[str]:
     """Add rows whose ``row_id`` is not loaded yet; returns the clean partitions touched.
 
     Rows are immutable under their ``row_id`` (a re-delivery is an exact copy), so only
-    the batch's own partitions are read to find ids already loaded, and a batch replayed
-    after a failure adds nothing twice.
+    the ids of the batch's own partitions are read, and the new rows are added to each
+    partition as one more folder: older data is never rewritten.  A batch replayed after
+    a failure finds its rows loaded and adds nothing twice.
     """
     clean, rejected = split(raw, spec)
     merge_by_row_id(store.quarantine(spec), rejected, spec.quarantine_schema(), ("reason",), ids_move=False)
-    clean = clean.withColumn(PART, _part_key(spec.partition_by))
-    touched = sorted(r[PART] for r in clean.select(PART).distinct().collect())
+    table = store.clean(spec)
+    before = table.last_commit()
+    keyed = clean.withColumn(PART, _part_key(spec.partition_by))
+    touched = sorted(r[PART] for r in keyed.select(PART).distinct().collect())
     if not touched:
         return []
-    table = store.clean(spec)
-    loaded = table.read(spec.clean, touched).select("row_id")
-    new = clean.join(loaded, "row_id", "left_anti").drop(PART)
-    merge_by_row_id(table, new, spec.clean, spec.partition_by, ids_move=False)
+    state = table.state()
+    loaded = table.read(spec.clean, [k for k in touched if k in state]).select("row_id")
+    folder, counts = _stage(table, clean.join(loaded, "row_id", "left_anti"), spec.clean, spec.partition_by)
+    if counts:
+        table.commit({k: [*state.get(k, []), (f"{folder}/{PART}={k}", n)] for k, n in counts.items()},
+                     expected_last=before)
     return touched
 
 

@@ -2,9 +2,9 @@
 resumable and never delete anything.
 
 A table is a set of *parts*, each identified by a key (a day, a partition of a clean
-table, a stream epoch, a step of a job).  Writing a part puts its rows into a fresh
-folder that nothing reads yet; a *commit* then records, in one small JSON file, which
-folder now holds each of one or more keys.  Readers take, per key, the folder of the
+table, a stream epoch, a step of a job).  Writing a part puts its rows into fresh
+folders that nothing reads yet; a *commit* then records, in one small JSON file, which
+folders now hold each of one or more keys.  Readers take, per key, the folders of the
 latest commit naming it, so a commit is all or nothing: a job stopped before its commit
 leaves the table as it was, and a restarted job simply writes new folders.  Folders
 that lost their key stay on disk for audit; nothing here removes files.
@@ -28,6 +28,8 @@ LOG_SCHEMA = T.StructType([
     T.StructField("rows", T.LongType()),
     T.StructField("committed_at", T.StringType()),
 ])
+# As read back: the commit number comes from the ``commit=N`` folder of each record.
+_READ_SCHEMA = T.StructType([*LOG_SCHEMA.fields, T.StructField("commit", T.IntegerType())])
 
 
 class CommitConflict(RuntimeError):
@@ -41,27 +43,32 @@ class PartTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log = f"{self.root}/_log"
-
-    def _log_rows(self) -> list:
-        try:
-            df = self.spark.read.json(self.log)
-        except AnalysisException:
-            return []
-        if "commit" not in df.columns or "key" not in df.columns:
-            return []
-        # One row per key and commit; bounded by the number of keys times commits.
-        return df.select("commit", "key", "folder", "rows").collect()
-
-    def state(self) -> dict[str, tuple[str, int]]:
-        """Current folder and row count per key (removed keys are absent)."""
-        latest: dict[str, tuple[int, str, int]] = {}
+        self._rows: list | None = None
+
+    def _log_rows(self, fresh: bool = False) -> list:
+        """Commit records, read once per table object and again after each commit (or when ``fresh``)."""
+        if self._rows is None or fresh:
+            try:
+                df = self.spark.read.schema(_READ_SCHEMA).json(self.log)
+                # One row per key and commit; bounded by the number of keys times commits.
+                self._rows = df.where(df.key.isNotNull()).select("commit", "key", "folder", "rows").collect()
+            except AnalysisException:
+                self._rows = []
+        return self._rows
+
+    def state(self) -> dict[str, list[tuple[str, int]]]:
+        """Current folders (with row counts) per key; removed keys are absent."""
+        latest: dict[str, int] = {}
         for r in self._log_rows():
-            if r["key"] not in latest or r["commit"] > latest[r["key"]][0]:
-                latest[r["key"]] = (r["commit"], r["folder"], r["rows"])
-        return {k: (folder, rows) for k, (_, folder, rows) in latest.items() if folder}
+            latest[r["key"]] = max(latest.get(r["key"], 0), r["commit"])
+        out: dict[str, list[tuple[str, int]]] = {}
+        for r in self._log_rows():
+            if r["commit"] == latest[r["key"]] and r["folder"]:
+                out.setdefault(r["key"], []).append((r["folder"], r["rows"]))
+        return out
 
-    def last_commit(self) -> int:
-        rows = self._log_rows()
+    def last_commit(self, fresh: bool = False) -> int:
+        rows = self._log_rows(fresh)
         return max((r["commit"] for r in rows), default=0)
 
     def keys(self) -> set[str]:
@@ -80,26 +87,37 @@ class PartTable:
         rows = self.spark.read.parquet(folder).count()
         return folder, rows
 
-    def commit(self, parts: dict[str, tuple[str | None, int]], expected_last: int | None = None) -> int:
-        """Atomically point each key at its folder (``None`` removes the key)."""
-        last = self.last_commit()
+    def commit(self, parts: dict, expected_last: int | None = None) -> int:
+        """Atomically point each key at its folders.
+
+        ``parts`` maps a key to ``(folder, rows)``, to a list of them, or to ``None`` (or an
+        empty list), which removes the key.
+        """
+        last = self.last_commit(fresh=True)
         if expected_last is not None and last != expected_last:
             raise CommitConflict(f"table moved from commit {expected_last} to {last}")
         number = last + 1
         now = dt.datetime.now(dt.timezone.utc).isoformat()
-        records = [(k, folder or "", int(rows), now) for k, (folder, rows) in parts.items()]
+        records = []
+        for k, entries in parts.items():
+            if entries is None or (isinstance(entries, tuple) and entries[0] is None):
+                entries = []
+            elif isinstance(entries, tuple):
+                entries = [entries]
+            records += [(k, folder, int(rows), now) for folder, rows in entries] or [(k, "", 0, now)]
         try:
             self.spark.createDataFrame(records, LOG_SCHEMA).coalesce(1).write.mode("errorifexists").json(
                 f"{self.log}/commit={number}"
             )
         except AnalysisException as exc:
             raise CommitConflict(f"commit {number} already exists") from exc
+        self._rows = None
         return number
 
     def read(self, schema: T.StructType, keys: list[str] | None = None) -> DataFrame:
         """Rows of the current parts (all, or those of ``keys``), with ``schema``."""
         state = self.state()
-        folders = [state[k][0] for k in sorted(state) if keys is None or k in keys]
+        folders = [f for k in sorted(state) if keys is None or k in keys for f, _ in state[k]]
         if not folders:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*folders)
