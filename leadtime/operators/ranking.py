@@ -55,3 +55,14 @@ def freshest_per_bucket(df: DataFrame, keys: Sequence[str], label: str = "label"
 def day_ahead_per_bucket(df: DataFrame, keys: Sequence[str], label: str = "label", lead: int = 24) -> DataFrame:
     """One forecast row per ``keys`` and bucket label, preferring a lead of about a day."""
     return first_per_group(df, [*keys, label], day_ahead_order(lead, label=label))
+
+
+def one_per_row_id(df: DataFrame) -> DataFrame:
+    """One row per ``row_id`` of a raw table (or any projection of it that keeps ``row_id``).
+
+    Rows sharing a ``row_id`` are exact re-deliveries of one row, so ``distinct()``
+    removes exactly the copies.  It plans as a hash aggregate on the columns, combined
+    map-side, where ``dropDuplicates(["row_id"])`` would need a sort-based aggregate to
+    carry string columns along.
+    """
+    return df.distinct()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadtime.operators.ranking import one_per_row_id
 from leadtime.plans import history
 from leadtime.plans.verification import usable
 
@@ -25,7 +26,7 @@ def temperature_percentiles(observations: DataFrame, accuracy: int = 10000) -> D
     rows = (
         observations.where(F.col("station_id").isNotNull() & usable("temperature"))
         .select("row_id", "station_id", "temperature")
-        .dropDuplicates(["row_id"])
+        .transform(one_per_row_id)
     )
     q = F.percentile_approx("temperature", [0.1, 0.5, 0.9], accuracy)
     return rows.groupBy("station_id").agg(F.count(F.lit(1)).alias("readings"), q.alias("__q")).select(

@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from leadtime import schema as S
 from leadtime.functions.timegrid import DAY, FINE_WIDTH, HOUR, bucket_label, floor_to, instant, utc_day
-from leadtime.operators.ranking import day_ahead_per_bucket, first_per_group, freshest_order, freshest_per_bucket
+from leadtime.operators.ranking import (
+    day_ahead_per_bucket,
+    first_per_group,
+    freshest_order,
+    freshest_per_bucket,
+    one_per_row_id,
+)
 from leadtime.plans import serving
 
 SERIES_KEYS = ("station_id", "model_name")
@@ -124,7 +130,7 @@ def convergence(forecasts: DataFrame) -> DataFrame:
 
 def run_inventory(forecasts: DataFrame) -> DataFrame:
     """Rows per station, model and issuing hour (``t - lead hours``, floored to the hour)."""
-    rows = served_models(forecasts).where(F.col("prediction_offset").isNotNull()).dropDuplicates(["row_id"])
+    rows = served_models(forecasts).where(F.col("prediction_offset").isNotNull()).transform(one_per_row_id)
     issue = floor_to(F.col("predicted_time") - F.col("prediction_offset").cast("bigint") * HOUR, HOUR)
     return rows.groupBy(*SERIES_KEYS, issue.alias("issue_hour")).agg(
         F.count(F.lit(1)).alias("rows"),
@@ -138,7 +144,7 @@ def run_inventory(forecasts: DataFrame) -> DataFrame:
 def coverage(forecasts: DataFrame, width: int = FINE_WIDTH) -> DataFrame:
     """Per station, model and UTC day of the label: buckets with any forecast, and their rows."""
     per_day = DAY // width
-    rows = labelled(forecasts, width).dropDuplicates(["row_id"])
+    rows = labelled(forecasts, width).transform(one_per_row_id)
     return (
         rows.groupBy(*SERIES_KEYS, utc_day("label").alias("day"))
         .agg(F.count_distinct("label").alias("buckets"), F.count(F.lit(1)).alias("rows"))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leadtime import schema as S
+from leadtime.operators.ranking import one_per_row_id
 from leadtime.functions.timegrid import utc_day
 from leadtime.sources.parts import PartTable
 
@@ -68,11 +69,11 @@ def split(raw: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
     clean = (
         marked.where(F.col("reason").isNull())
         .drop("reason")
-        .dropDuplicates(["row_id"])
+        .transform(one_per_row_id)
         .withColumn("day", utc_day(spec.time))
         .select(*[f.name for f in spec.clean.fields])
     )
-    rejected = marked.where(F.col("reason").isNotNull()).dropDuplicates(["row_id"]).select(
+    rejected = marked.where(F.col("reason").isNotNull()).transform(one_per_row_id).select(
         *[f.name for f in spec.quarantine_schema().fields]
     )
     return clean, rejected
@@ -99,7 +100,7 @@ def _stage(table: PartTable, rows: DataFrame, schema: T.StructType, partition_by
 
 def merge_by_row_id(table: PartTable, batch: DataFrame, schema: T.StructType, partition_by: tuple[str, ...],
                     ids_move: bool = True) -> int:
-    """Merge ``batch`` into ``table`` by ``row_id``: new ids inserted, existing ids replaced.
+    """Merge ``batch`` (one row per ``row_id``) into ``table``: new ids inserted, existing ids replaced.
 
     The batch is computed once, into a staged folder partitioned like the table.  The
     partitions it fills, plus (when ``ids_move``) those holding an older copy of one of
@@ -112,7 +113,7 @@ def merge_by_row_id(table: PartTable, batch: DataFrame, schema: T.StructType, pa
     """
     before = table.last_commit()
     spark = table.spark
-    staged, staged_counts = _stage(table, batch.dropDuplicates(["row_id"]), schema, partition_by)
+    staged, staged_counts = _stage(table, batch, schema, partition_by)
     if not staged_counts:
         return before
     part_schema = T.StructType([*schema.fields, T.StructField(PART, T.StringType())])

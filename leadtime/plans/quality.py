@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadtime import schema as S
+from leadtime.operators.ranking import one_per_row_id
 from leadtime.functions.timegrid import DAY, HOUR, epoch_seconds, floor_to
 
 # Allowed measure values: (lowest, highest, highest is excluded).
@@ -48,7 +49,7 @@ def conflicting_revisions(forecasts: DataFrame) -> DataFrame:
     cond = F.lit(True)
     for k in keys:
         cond = cond & F.col(k).isNotNull()
-    rows = forecasts.where(cond).dropDuplicates(["row_id"])
+    rows = forecasts.where(cond).transform(one_per_row_id)
     return (
         rows.groupBy(*keys)
         .agg(
@@ -62,7 +63,7 @@ def conflicting_revisions(forecasts: DataFrame) -> DataFrame:
 
 def reading_duplicates(observations: DataFrame) -> DataFrame:
     """Stations and times with more than one ``row_id``, and whether their readings differ."""
-    rows = observations.where(F.col("station_id").isNotNull() & F.col("time").isNotNull()).dropDuplicates(["row_id"])
+    rows = observations.where(F.col("station_id").isNotNull() & F.col("time").isNotNull()).transform(one_per_row_id)
     return (
         rows.groupBy("station_id", "time")
         .agg(F.count(F.lit(1)).alias("readings"), F.count_distinct(_measures_struct()).alias("__versions"))
@@ -108,7 +109,7 @@ def late_arrivals(forecasts: DataFrame, observations: DataFrame, reading_grace:
     def report(df: DataFrame, name: str, t: str, grace: int) -> DataFrame:
         rows = df.where(F.col("station_id").isNotNull() & F.col(t).isNotNull()).select(
             "row_id", "station_id", t, "received_at"
-        ).dropDuplicates(["row_id"])
+        ).transform(one_per_row_id)
         late = micros > (F.col(t) + F.lit(grace)) * F.lit(1_000_000)
         return rows.groupBy("station_id").agg(
             F.count(F.lit(1)).alias("rows"),
@@ -127,12 +128,12 @@ def future_dated(observations: DataFrame, slack: int = 300) -> DataFrame:
     return (
         observations.where(F.col("time").isNotNull() & (ahead > slack))
         .select("row_id", "station_id", "time", "received_at", ahead.alias("ahead_seconds"))
-        .dropDuplicates(["row_id"])
+        .transform(one_per_row_id)
     )
 
 
 def _violation_counts(df: DataFrame, name: str) -> DataFrame:
-    rows = df.select("row_id", *S.MEASURES).dropDuplicates(["row_id"])
+    rows = df.select("row_id", *S.MEASURES).transform(one_per_row_id)
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for m, (lo, hi, hi_open) in MEASURE_LIMITS.items():
         c = F.col(m)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from leadtime import schema as S
 from leadtime.functions import params as P
 from leadtime.functions.timegrid import DAY, FINE_WIDTH, HOUR, bucket_label, horizon_width
-from leadtime.operators.ranking import first_per_group, freshest_per_bucket
+from leadtime.operators.ranking import first_per_group, freshest_per_bucket, one_per_row_id
 from leadtime.operators.timeline import filter_model, filter_relative_window
 
 KEYS = ("station_id",)
@@ -144,7 +144,7 @@ def bucket_labels(forecasts: DataFrame, as_of: int) -> DataFrame:
     return (
         forecasts.where(t.isNotNull())
         .select("row_id", "predicted_time")
-        .dropDuplicates(["row_id"])
+        .transform(one_per_row_id)
         .select("row_id", "predicted_time", width.alias("bucket_width"),
                 bucket_label(t, width).alias("bucket_label"))
     )

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from leadtime.functions.timegrid import FINE_WIDTH, bucket_label
 from leadtime.operators.nearest import nearest_within
-from leadtime.operators.ranking import freshest_per_bucket
+from leadtime.operators.ranking import freshest_per_bucket, one_per_row_id
 from leadtime.plans import history, readings
 
 TEMPERATURE_RANGE = (-90.0, 60.0)
@@ -55,7 +55,7 @@ def row_pairs(forecasts: DataFrame, observations: DataFrame, tolerance: int = PA
     fc = (
         history.served_models(forecasts).where(F.col("prediction_offset").isNotNull())
         .select("row_id", "station_id", "model_name", "predicted_time", "prediction_offset", "temperature")
-        .dropDuplicates(["row_id"])
+        .transform(one_per_row_id)
     )
     obs = observations.where(F.col("station_id").isNotNull() & F.col("time").isNotNull()).select(
         "station_id", "time", F.col("row_id").alias("obs_row_id"), F.col("temperature").alias("observed_temperature")
