@@ -11,10 +11,10 @@ uses it; pass ``once=False`` to keep it running.
 Two kinds of state are used:
 
 * Spark's own aggregation state where it stays bounded: the latest reading keeps one
-  row per station, the freshest series one row per station, model and bucket.  No
-  watermark is set, because no row may be dropped for lateness.
-* The clean tables themselves where Spark's state would grow without bound: deciding
-  whether a ``row_id`` was loaded before reads only the partitions a batch touches.
+  row per station.  No watermark is set, because no row may be dropped for lateness.
+* The output tables themselves where Spark's state would grow with the history:
+  deciding whether a ``row_id`` was loaded reads only the partitions a batch touches,
+  and the freshest series re-ranks a batch against the stored winners of its days.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from leadtime import schema as S
 from leadtime.functions.timegrid import FINE_WIDTH, HOUR, bucket_label, floor_to, utc_day
 from leadtime.plans import loading
 from leadtime.plans import requests as R
+from leadtime.operators.ranking import first_per_group, freshest_per_bucket
 from leadtime.plans.backfill import SERIES_SCHEMA
 from leadtime.sources.parts import PartTable
 
@@ -105,52 +106,54 @@ def read_latest(spark: SparkSession, out: str) -> DataFrame:
     return PartTable(spark, out).read(schema)
 
 
+# The stored series keeps the two hidden ranking keys beside the served columns, so a
+# later batch can be ranked against the stored winners; readers select only SERIES_SCHEMA.
+_RANKED_SERIES = T.StructType([
+    *SERIES_SCHEMA.fields,
+    T.StructField("__dist", T.LongType()),
+    T.StructField("__row_id", T.LongType()),
+])
+
+
 def freshest_buckets(spark: SparkSession, landing: str, out: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Keep the freshest 15-minute series per station and model current as forecasts arrive.
 
-    A streaming aggregation keeps, per station, model and label, the minimum of
-    ``(lead is null, lead, |t - label|, row_id, measures)`` -- the freshest rule with null
-    leads last -- so a revision arriving days late still replaces a worse row.  Each
-    micro-batch emits the changed buckets (update mode); they replace their labels in
-    the series table, whose parts are UTC days of labels.
+    No streaming state is kept: the series table is the state.  Each micro-batch ranks
+    its own rows per station, model and label (lowest lead, nulls last; nearest the label;
+    lowest ``row_id``), then re-ranks those winners against the stored winners of the UTC
+    label days it touches and rewrites just those days.  A revision arriving days late
+    therefore still replaces a worse row, without any watermark, and a replayed batch
+    produces the same days again.
     """
-    t = F.col("predicted_time")
-    rows = (
-        landing_stream(spark, landing, "forecasts")
-        .where(F.col("station_id").isNotNull() & t.isNotNull() & F.col("model_name").isin(*S.MODELS))
-        .withColumn("label", bucket_label(t, FINE_WIDTH))
-    )
-    off = F.col("prediction_offset")
-    key = F.struct(
-        off.isNull().alias("no_lead"), F.coalesce(off, F.lit(0)).alias("lead"),
-        F.abs(t - F.col("label")).alias("dist"), F.col("row_id"), *[F.col(m) for m in S.MEASURES],
-        off.alias("prediction_offset"),
-    )
-    best = rows.groupBy("station_id", "model_name", "label").agg(F.min(key).alias("r"))
     table = PartTable(spark, out)
+    keys = ["station_id", "model_name", "predictedTime"]
+    order = [F.col("predictionOffset").asc_nulls_last(), F.col("__dist").asc(), F.col("__row_id").asc()]
 
     def batch(df: DataFrame, epoch: int) -> None:
-        changed = df.select(
+        t = F.col("predicted_time")
+        rows = (
+            df.where(F.col("station_id").isNotNull() & t.isNotNull() & F.col("model_name").isin(*S.MODELS))
+            .withColumn("label", bucket_label(t, FINE_WIDTH))
+        )
+        winners = freshest_per_bucket(rows, ["station_id", "model_name"]).select(
             "station_id", "model_name", F.col("label").alias("predictedTime"),
-            F.col("r.prediction_offset").alias("predictionOffset"),
-            *[F.col(f"r.{m}").alias(S.MEASURE_OUTPUT_NAMES[m]) for m in S.MEASURES],
-        ).withColumn("__day", utc_day("predictedTime").cast("string"))
-        days = sorted(r["__day"] for r in changed.select("__day").distinct().collect())
+            F.col("prediction_offset").alias("predictionOffset"),
+            *[F.col(m).alias(S.MEASURE_OUTPUT_NAMES[m]) for m in S.MEASURES],
+            F.abs(t - F.col("label")).alias("__dist"), F.col("row_id").alias("__row_id"),
+        )
+        day = utc_day("predictedTime").cast("string")
+        days = sorted(r["d"] for r in winners.select(day.alias("d")).distinct().collect())
         if not days:
             return
-        keys = ["station_id", "model_name", "predictedTime"]
-        kept = (
-            table.read(SERIES_SCHEMA, days)
-            .join(changed.select(*keys), keys, "left_anti")
-            .withColumn("__day", utc_day("predictedTime").cast("string"))
-        )
-        merged = kept.unionByName(changed)
+        stored = table.read(_RANKED_SERIES, days)
+        merged = first_per_group(stored.unionByName(winners), keys, order).withColumn("__day", day)
         folder = table.new_folder()
         merged.hint("rebalance", "__day").write.mode("errorifexists").partitionBy("__day").parquet(folder)
         counts = loading.written_counts(spark, folder, "__day")
-        table.commit({d: (f"{folder}/__day={d}", counts.get(d, 0)) for d in days})
+        table.commit({d: (f"{folder}/__day={d}", counts[d]) for d in days if d in counts})
 
-    return run(best.writeStream.outputMode("update").foreachBatch(batch), checkpoint, once)
+    stream = landing_stream(spark, landing, "forecasts")
+    return run(stream.writeStream.foreachBatch(batch), checkpoint, once)
 
 
 def hourly_counts(spark: SparkSession, landing: str, store: loading.Store, out: str, checkpoint: str,
