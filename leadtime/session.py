@@ -49,18 +49,16 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` write into the shared folder named by the session."""
-    root = shared_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+def source_folder(spark: SparkSession, job: str, source: str) -> str:
+    """A stable folder for ``job`` over ``source``: reruns over the same input find their earlier work.
 
+    The library version is part of the folder, so a run of a newer release never
+    resumes into tables written with an older layout.
+    """
+    from leadtime import __version__
 
-def source_folder(spark: SparkSession, job: str, source: str) -> str:
-    """A stable folder for ``job`` over ``source``: reruns over the same input find their earlier work."""
     digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_root(spark)}/leadtime/{job}/{digest}"
+    return f"{shared_root(spark)}/leadtime/v{__version__}/{job}/{digest}"
 
 
 def new_run_folder(spark: SparkSession, job: str, out: str | None = None) -> str:
