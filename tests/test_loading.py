@@ -126,3 +126,16 @@ def test_mirror_report(spark, small, scratch_dir):
         want = duck(small, f"SELECT count(*), count(DISTINCT row_id), max(row_id) FROM {table}").rows[0]
         got = report[table]
         assert (got["rows"], got["distinct_row_ids"], got["max_row_id"]) == tuple(want)
+
+
+def test_one_day_batch_equals_that_days_calls(spark, small, scratch_dir):
+    import datetime as dt
+
+    day = dt.date(2025, 4, 2)
+    out = J.answer_request_batch(spark, small, out=scratch_dir, day=day)
+    validated = calls.validate_requests(spark, small).where(F.expr("date_from_unix_date(floor(asked_at / 86400))") == F.lit(day))
+    fc = R.forecasts_for_requests(validated, read_table(spark, small, "forecasts")).groupBy("request_id").count()
+    want = {r["request_id"]: r["count"] for r in fc.collect()}
+    got = {r["request_id"]: r["forecast_rows"] for r in out.collect()}
+    assert set(got) == {r["request_id"] for r in validated.select("request_id").collect()}
+    assert all(got[k] == want.get(k, 0) for k in got)
