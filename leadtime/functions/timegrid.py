@@ -7,6 +7,8 @@ session time zone.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -57,6 +59,11 @@ def horizon_width(t, clock, tiers=WIDTH_TIERS, widest: int = WIDEST_WIDTH) -> Co
     return expr.otherwise(F.lit(widest)).cast("int")
 
 
+def utc_date(seconds: int) -> dt.date:
+    """UTC calendar date of whole Unix seconds, as a Python value for literals."""
+    return dt.date(1970, 1, 1) + dt.timedelta(days=int(seconds) // DAY)
+
+
 def utc_day(t) -> Column:
     """UTC calendar date of Unix seconds, independent of the session time zone."""
     return F.date_from_unix_date(F.floor(_col(t) / DAY).cast("int"))

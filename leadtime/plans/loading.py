@@ -152,8 +152,23 @@ class Store:
     def quarantine(self, spec: TableSpec) -> PartTable:
         return PartTable(self.spark, f"{self.root.rstrip('/')}/{spec.name}_quarantine")
 
-    def read_clean(self, spec: TableSpec) -> DataFrame:
-        return self.clean(spec).read(spec.clean)
+    def read_clean(self, spec: TableSpec, first_day=None, last_day=None, models=None) -> DataFrame:
+        """The clean table, optionally only the partitions of some UTC days (and models).
+
+        Partitions are chosen from the commit log by their keys, so days and models
+        outside the request are never listed or opened.
+        """
+        table = self.clean(spec)
+        if first_day is None and last_day is None and models is None:
+            return table.read(spec.clean)
+        lo, hi = str(first_day or "0000-01-01"), str(last_day or "9999-12-31")
+        keys = []
+        for key in table.keys():
+            day = key.rsplit("_", 1)[-1]
+            model = key.rsplit("_", 1)[0] if "_" in key else None
+            if lo <= day <= hi and (models is None or model in models):
+                keys.append(key)
+        return table.read(spec.clean, keys)
 
     def read_quarantine(self, spec: TableSpec) -> DataFrame:
         return self.quarantine(spec).read(spec.quarantine_schema())

@@ -16,6 +16,7 @@ from leadtime import schema as S
 from leadtime.functions import params as P
 from leadtime.functions.timegrid import FINE_WIDTH, bucket_label, instant
 from leadtime.operators.ranking import first_per_group
+from leadtime.plans.serving import within_days
 
 KEYS = ("station_id",)
 
@@ -52,7 +53,7 @@ def in_range(observations: DataFrame, start, end, keys: Sequence[str] = KEYS) ->
     """Every stored reading with ``start <= time < end``, sorted by station, time and ``row_id``."""
     lo, hi = P.check_range(start, end)
     t = F.col("time")
-    rows = _present(observations, keys).where((t >= F.lit(lo)) & (t < F.lit(hi)))
+    rows = within_days(_present(observations, keys).where((t >= F.lit(lo)) & (t < F.lit(hi))), "time", lo, hi)
     return rows.orderBy(*keys, "time", "row_id").select(*keys, "time", *S.measure_columns())
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from leadtime import schema as S
 from leadtime.functions import params as P
-from leadtime.functions.timegrid import DAY, FINE_WIDTH, HOUR, bucket_label, horizon_width
+from leadtime.functions.timegrid import DAY, FINE_WIDTH, HOUR, bucket_label, horizon_width, utc_date
 from leadtime.operators.ranking import first_per_group, freshest_per_bucket, one_per_row_id
 from leadtime.operators.timeline import filter_model, filter_relative_window
 
@@ -31,11 +31,24 @@ def candidates(forecasts: DataFrame, model: str, lo: int, hi: int, closed: bool
                keys: Sequence[str] = KEYS) -> DataFrame:
     """Rows of one model (exact match) with non-null keys and ``lo <= t < hi`` (``<= hi`` if closed)."""
     rows = filter_relative_window(filter_model(forecasts, model), lo, back=0, ahead=hi - lo, closed=closed)
+    rows = within_days(rows, "predicted_time", lo, hi)
     for k in keys:
         rows = rows.where(F.col(k).isNotNull())
     return rows
 
 
+def within_days(df: DataFrame, time_col: str, lo: int, hi: int) -> DataFrame:
+    """Add the matching ``day`` filter when the table is partitioned by the UTC day of ``time_col``.
+
+    A filter on the time column alone cannot prune day partitions; the equivalent day
+    range lets Spark skip every other partition of a day-partitioned clean table.
+    """
+    if "day" not in df.columns:
+        return df
+    first, last = utc_date(lo), utc_date(hi)
+    return df.where((F.col("day") >= F.lit(first)) & (F.col("day") <= F.lit(last)))
+
+
 def _served(ranked: DataFrame, keys: Sequence[str]) -> DataFrame:
     return S.project_forecast(ranked, keys).orderBy(*keys, "predictedTime")
 

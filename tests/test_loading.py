@@ -139,3 +139,23 @@ def test_one_day_batch_equals_that_days_calls(spark, small, scratch_dir):
     got = {r["request_id"]: r["forecast_rows"] for r in out.collect()}
     assert set(got) == {r["request_id"] for r in validated.select("request_id").collect()}
     assert all(got[k] == want.get(k, 0) for k in got)
+
+
+def test_serving_from_clean_store_reads_only_window_days(spark, small, scratch_dir):
+    import datetime as dt
+
+    from leadtime.functions.timegrid import utc_date
+    from leadtime.plans import serving
+
+    J.ingest_forecast_files(spark, small, out=scratch_dir)
+    store = loading.Store(spark, scratch_dir)
+    as_of = 1743511980
+    part = store.read_clean(loading.FORECASTS, utc_date(as_of), utc_date(as_of + 86400), models=["DMI"])
+    days = {r["day"] for r in part.select("day").distinct().collect()}
+    assert days <= {utc_date(as_of), utc_date(as_of + 86400)}
+    assert {r["model_name"] for r in part.select("model_name").distinct().collect()} == {"DMI"}
+    whole = store.read_clean(loading.FORECASTS)
+    want = sorted(normalise(serving.next_day(read_table(spark, small, "forecasts"), as_of).collect()), key=str)
+    assert sorted(normalise(serving.next_day(part, as_of).collect()), key=str) == want
+    assert sorted(normalise(serving.next_day(whole, as_of).collect()), key=str) == want
+    assert utc_date(86400 * 3 + 5) == dt.date(1970, 1, 4)
