@@ -23,6 +23,7 @@ def test_parse_number(text, want):
 
 
 def test_validation_cases(spark):
+    # Made-up call log rows with deliberately malformed parameters.
     rows = [
         (1, 0, "latest", 1, "DMI", "5", None, None), (2, 0, "Hours", 1, None, "5", None, None),
         (3, 0, "hours", None, "VIA", "5", None, None), (4, 0, "hours", 1, "via", "abc", None, None),

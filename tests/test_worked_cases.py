@@ -1,7 +1,7 @@
 """Hand-worked cases on tiny tables built in the test, with row order asserted.
 
-Times are seconds relative to T0 = 2024-01-15 12:00 UTC, a multiple of every bucket
-width.  Each input row gets an ascending ``row_id`` and a distinct temperature so the
+The rows are made up for the tests.  Times are seconds relative to T0 = 2024-01-15
+12:00 UTC, a multiple of every bucket width.  Each input row gets an ascending ``row_id`` and a distinct temperature so the
 chosen row is visible in the output.
 """
 
