@@ -145,9 +145,10 @@ def coverage(forecasts: DataFrame, width: int = FINE_WIDTH) -> DataFrame:
     """Per station, model and UTC day of the label: buckets with any forecast, and their rows."""
     per_day = DAY // width
     rows = labelled(forecasts, width).transform(one_per_row_id)
+    per_label = rows.groupBy(*SERIES_KEYS, "label").agg(F.count(F.lit(1)).alias("__n"))
     return (
-        rows.groupBy(*SERIES_KEYS, utc_day("label").alias("day"))
-        .agg(F.count_distinct("label").alias("buckets"), F.count(F.lit(1)).alias("rows"))
+        per_label.groupBy(*SERIES_KEYS, utc_day("label").alias("day"))
+        .agg(F.count(F.lit(1)).alias("buckets"), F.sum("__n").alias("rows"))
         .select(*SERIES_KEYS, "day", "buckets", (F.col("buckets") / F.lit(per_day)).alias("share"), "rows")
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from leadtime import schema as S
 from leadtime.operators.ranking import one_per_row_id
-from leadtime.functions.timegrid import DAY, HOUR, epoch_seconds, floor_to
+from leadtime.functions.timegrid import DAY, HOUR, epoch_seconds
 
 # Allowed measure values: (lowest, highest, highest is excluded).
 MEASURE_LIMITS = {
@@ -50,23 +50,26 @@ def conflicting_revisions(forecasts: DataFrame) -> DataFrame:
     for k in keys:
         cond = cond & F.col(k).isNotNull()
     rows = forecasts.where(cond).transform(one_per_row_id)
+    # Two plain aggregations (per version, then per group) instead of a distinct count
+    # beside a list, which Spark would plan by doubling every row.
+    per_version = rows.groupBy(*keys, _measures_struct().alias("__m")).agg(F.collect_list("row_id").alias("__ids"))
     return (
-        rows.groupBy(*keys)
-        .agg(
-            F.count_distinct(_measures_struct()).alias("versions"),
-            F.array_sort(F.collect_list("row_id")).alias("row_ids"),
-        )
+        per_version.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("versions"), F.array_sort(F.flatten(F.collect_list("__ids"))).alias("row_ids"))
         .where((F.size("row_ids") >= 2) & (F.col("versions") >= 2))
-        .select(*keys, F.col("versions").cast("bigint"), "row_ids")
+        .select(*keys, "versions", "row_ids")
     )
 
 
 def reading_duplicates(observations: DataFrame) -> DataFrame:
     """Stations and times with more than one ``row_id``, and whether their readings differ."""
     rows = observations.where(F.col("station_id").isNotNull() & F.col("time").isNotNull()).transform(one_per_row_id)
+    per_version = rows.groupBy("station_id", "time", _measures_struct().alias("__m")).agg(
+        F.count(F.lit(1)).alias("__n")
+    )
     return (
-        rows.groupBy("station_id", "time")
-        .agg(F.count(F.lit(1)).alias("readings"), F.count_distinct(_measures_struct()).alias("__versions"))
+        per_version.groupBy("station_id", "time")
+        .agg(F.sum("__n").alias("readings"), F.count(F.lit(1)).alias("__versions"))
         .where(F.col("readings") >= 2)
         .select("station_id", "time", "readings", (F.col("__versions") > 1).alias("conflicting"))
     )
@@ -188,14 +191,6 @@ def model_name_variants(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def hourly_counts(observations: DataFrame) -> DataFrame:
-    """Distinct readings per station and clock hour."""
-    rows = observations.where(F.col("station_id").isNotNull() & F.col("time").isNotNull())
-    return rows.groupBy("station_id", floor_to("time", HOUR).alias("hour_start")).agg(
-        F.count_distinct("row_id").alias("readings")
-    )
-
-
 # DuckDB statements of the quality reports over views ``forecasts``, ``observations``, ``requests``.
 DUPLICATE_DELIVERIES_SQL = """
 SELECT row_id, count(*) AS copies, min(received_at) AS first_received FROM forecasts
