@@ -190,14 +190,16 @@ def request_answers(spark: SparkSession, landing: str, forecasts: DataFrame, out
     """Answer forecast calls as they are logged, against the current forecast table.
 
     Each micro-batch of calls is validated; invalid calls go to the quarantine part of
-    the batch, valid ones are answered by the same plan as the batch job.  Both are
-    committed under the batch's epoch, so a replayed batch replaces its own parts.
+    the batch, valid ones are answered by the same plan as the batch job, with the
+    forecast scan limited to the span of the batch's windows (a micro-batch holds recent
+    calls, so most row groups are skipped).  Both are committed under the batch's epoch,
+    so a replayed batch replaces its own parts.
     """
     table = PartTable(spark, out)
 
     def batch(df: DataFrame, epoch: int) -> None:
         validated = R.validate(df)
-        answers = R.forecasts_for_requests(validated, forecasts)
+        answers = R.forecasts_for_requests(validated, forecasts, prune_to_calls=True)
         a_folder, a_rows = table.write_part(answers)
         q_folder, q_rows = table.write_part(validated.where(F.col("error").isNotNull()))
         table.commit({f"answers/{epoch}": (a_folder, a_rows), f"quarantine/{epoch}": (q_folder, q_rows)})
