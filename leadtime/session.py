@@ -43,7 +43,12 @@ def shared_root(spark: SparkSession) -> str:
     session names neither, the jobs keep their tables beside the managed tables, under
     the session's ``spark.sql.warehouse.dir``.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:  # sessions without a local SparkContext (Spark Connect)
+            root = None
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_leadtime"
     return root.rstrip("/")
