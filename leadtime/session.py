@@ -6,8 +6,10 @@ the cluster names in ``spark.checkpoint.dir`` (or a folder the caller passes).
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -54,16 +56,23 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+@functools.lru_cache(maxsize=1)
+def code_fingerprint() -> str:
+    """A digest of the library's own source files."""
+    h = hashlib.sha1()
+    for path in sorted(Path(__file__).resolve().parent.rglob("*.py")):
+        h.update(path.read_bytes())
+    return h.hexdigest()[:12]
+
+
 def source_folder(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for ``job`` over ``source``: reruns over the same input find their earlier work.
 
-    The library version is part of the folder, so a run of a newer release never
-    resumes into tables written with an older layout.
+    The folder also depends on the library's code, so a run of changed code never
+    resumes into tables another version wrote.
     """
-    from leadtime import __version__
-
     digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_root(spark)}/leadtime/v{__version__}/{job}/{digest}"
+    return f"{shared_root(spark)}/leadtime/{code_fingerprint()}/{job}/{digest}"
 
 
 def new_run_folder(spark: SparkSession, job: str, out: str | None = None) -> str:
