@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from leadtime import schema as S
 from leadtime.jobs import defaults as D
@@ -10,9 +11,23 @@ from leadtime.plans import estimates, history, quality, readings, verification
 from leadtime.sources.tables import read_forecasts, read_observations, read_requests
 
 
-def freshest_series_history(spark: SparkSession, source: str) -> DataFrame:
-    """The whole history as one freshest 15-minute series per station and model."""
-    return history.freshest_series(read_forecasts(spark, source))
+def freshest_series_history(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
+    """The whole history as one freshest 15-minute series per station and model.
+
+    The series is written as a table partitioned by model and UTC day of the label (one
+    commit replaces the previous content) and returned as read back.
+    """
+    from leadtime.functions.timegrid import utc_day
+    from leadtime.plans.backfill import SERIES_SCHEMA
+    from leadtime.plans.loading import replace_table
+    from leadtime.session import source_folder
+    from leadtime.sources.parts import PartTable
+
+    series = history.freshest_series(read_forecasts(spark, source)).withColumn("day", utc_day("predictedTime"))
+    table = PartTable(spark, out or source_folder(spark, "freshest_series", source))
+    stored = T.StructType([*SERIES_SCHEMA.fields, T.StructField("day", T.DateType())])
+    replace_table(table, series, stored, ("model_name", "day"))
+    return table.read(SERIES_SCHEMA)
 
 
 def day_ahead_series_history(spark: SparkSession, source: str) -> DataFrame:

@@ -98,6 +98,19 @@ def _stage(table: PartTable, rows: DataFrame, schema: T.StructType, partition_by
     return folder, written_counts(table.spark, folder, PART)
 
 
+def replace_table(table: PartTable, rows: DataFrame, schema: T.StructType, partition_by: tuple[str, ...]) -> int:
+    """Make ``rows`` the whole content of ``table`` in one commit, partitioned by ``partition_by``.
+
+    Keys that no longer have rows are removed in the same commit; earlier folders stay
+    on disk.
+    """
+    before = table.last_commit()
+    folder, counts = _stage(table, rows, schema, partition_by)
+    parts = {k: None for k in table.keys() if k not in counts}
+    parts.update({k: (f"{folder}/{PART}={k}", n) for k, n in counts.items()})
+    return table.commit(parts, expected_last=before)
+
+
 def merge_by_row_id(table: PartTable, batch: DataFrame, schema: T.StructType, partition_by: tuple[str, ...],
                     ids_move: bool = True) -> int:
     """Merge ``batch`` (one row per ``row_id``) into ``table``: new ids inserted, existing ids replaced.

@@ -159,3 +159,19 @@ def test_serving_from_clean_store_reads_only_window_days(spark, small, scratch_d
     assert sorted(normalise(serving.next_day(part, as_of).collect()), key=str) == want
     assert sorted(normalise(serving.next_day(whole, as_of).collect()), key=str) == want
     assert utc_date(86400 * 3 + 5) == dt.date(1970, 1, 4)
+
+
+def test_validate_and_series_jobs_write_their_tables(spark, small, scratch_dir):
+    from leadtime.jobs import analysis
+
+    got = calls.validate_requests(spark, small, out=f"{scratch_dir}/v")
+    assert_same(got, duck(small, R.VALIDATED_REQUESTS_SQL))
+    table = parts.PartTable(spark, f"{scratch_dir}/v")
+    assert table.keys() == {"valid", "quarantine"}
+    assert table.read(got.schema, ["quarantine"]).where("error IS NULL").count() == 0
+    series = analysis.freshest_series_history(spark, small, out=f"{scratch_dir}/s")
+    assert_same(series, duck(small, history.FRESHEST_SERIES_SQL))
+    keys = parts.PartTable(spark, f"{scratch_dir}/s").keys()
+    assert keys and all(k.split("_")[0] in ("DMI", "VIA") for k in keys)
+    again = analysis.freshest_series_history(spark, small, out=f"{scratch_dir}/s")
+    assert_same(again, duck(small, history.FRESHEST_SERIES_SQL))
