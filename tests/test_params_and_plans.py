@@ -79,3 +79,26 @@ def test_request_join_is_an_equi_join_on_slots(spark, small):
 def test_observation_range_prunes_columns(spark, small):
     text = plan(serving.observation_in_range(spark, small))
     assert "received_at" not in text.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_this_time_tomorrow_scans_once(spark, small):
+    text = plan(serving.forecast_this_time_tomorrow(spark, small))
+    assert len(re.findall(r"^\(\d+\) Scan parquet", text, flags=re.M)) == 1
+    assert "Python" not in text
+
+
+def test_no_keys_gives_one_series(spark, small):
+    from pyspark.sql import functions as F
+
+    from leadtime.plans import serving as plans
+    from leadtime.sources.tables import read_forecasts
+
+    one = read_forecasts(spark, small).where(F.col("station_id") == 1000)
+    keyed = plans.next_hours(one, 1743511980, 72).drop("station_id")
+    single = plans.next_hours(one, 1743511980, 72, keys=())
+    assert single.columns == keyed.columns
+    from compare import normalise
+
+    assert normalise(single.collect()) == normalise(keyed.collect())
+    tomorrow = plans.this_time_tomorrow(one, 1743511980, keys=())
+    assert tomorrow.count() == 1
