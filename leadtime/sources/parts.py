@@ -84,7 +84,7 @@ class PartTable:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(folder)
-        rows = self.spark.read.parquet(folder).count()
+        rows = self.spark.read.schema(df.schema).parquet(folder).count()
         return folder, rows
 
     def commit(self, parts: dict, expected_last: int | None = None) -> int:
@@ -96,6 +96,8 @@ class PartTable:
         last = self.last_commit(fresh=True)
         if expected_last is not None and last != expected_last:
             raise CommitConflict(f"table moved from commit {expected_last} to {last}")
+        if not parts:
+            return last
         number = last + 1
         now = dt.datetime.now(dt.timezone.utc).isoformat()
         records = []

@@ -61,3 +61,20 @@ def test_one_per_row_id_drops_only_copies(spark):
     rows = [(1, "a", float("nan")), (1, "a", float("nan")), (2, None, 1.0), (2, None, 1.0), (3, "b", None)]
     df = spark.createDataFrame(rows, "row_id long, s string, x double")
     assert sorted(r["row_id"] for r in one_per_row_id(df).collect()) == [1, 2, 3]
+
+
+def test_part_table_handles_empty_parts_and_commits(spark, scratch_dir):
+    from leadtime.sources.parts import PartTable
+
+    table = PartTable(spark, scratch_dir)
+    empty = spark.createDataFrame([], "a long")
+    folder, n = table.write_part(empty)
+    assert n == 0
+    assert table.commit({}) == 0
+    assert table.commit({"x": (folder, n)}) == 1
+    assert table.read(empty.schema).count() == 0
+    folder2, n2 = table.write_part(spark.createDataFrame([(1,), (2,)], "a long"))
+    assert table.commit({"x": [(folder, n), (folder2, n2)], "y": None}) == 2
+    assert sorted(r["a"] for r in table.read(empty.schema).collect()) == [1, 2]
+    assert table.commit({"x": None}) == 3
+    assert table.keys() == set()
