@@ -39,38 +39,38 @@ def result(df, time_col="predictedTime"):
     return [f"{r[time_col] - T0}:{chr(int(r['temperature']))}" for r in df.collect()]
 
 
-def test_g1_half_rounds_up_end_open_label_may_leave_range(spark):
+def test_half_rounds_up_end_open_label_may_leave_range(spark):
     fc = forecasts(spark, [("a", -1, 0), ("b", 0, 5), ("c", 449, 3), ("d", 450, 9), ("e", 86399, 1), ("f", 86400, 0)])
     assert result(serving.next_day(fc, T0)) == ["0:c", "900:d", "86400:e"]
 
 
-def test_g2_model_then_offset_then_distance(spark):
+def test_model_then_offset_then_distance(spark):
     fc = forecasts(spark, [("a", 800, 2), ("b", 950, 2), ("c", 900, 3), ("d", 900, 0, "VIA")])
     assert result(serving.next_day(fc, T0)) == ["900:b"]
 
 
-def test_g3_null_offset_ranks_last_but_stays(spark):
+def test_null_offset_ranks_last_but_stays(spark):
     fc = forecasts(spark, [("a", 900, None), ("b", 1000, 48), ("c", 1800, None)])
     assert result(serving.next_day(fc, T0)) == ["900:b", "1800:c"]
 
 
-def test_g4_all_four_widths(spark):
+def test_all_four_widths(spark):
     fc = forecasts(spark, [("a", 85500, 1), ("b", 90000, 1), ("c", 178200, 1), ("d", 356400, 1), ("e", 604800, 1)])
     assert result(serving.next_hours(fc, T0, 168)) == ["85500:a", "93600:b", "183600:c", "367200:d"]
 
 
-def test_g5_wider_row_displaces_fine_row(spark):
+def test_wider_row_displaces_fine_row(spark):
     fc = forecasts(spark, [("a", 86400, 5), ("b", 87300, 5), ("c", 87600, 1)])
     assert result(serving.next_hours(fc, T0 + 1200, 48)) == ["86400:c", "87300:b"]
 
 
-def test_g6_day_ahead_preference(spark):
+def test_day_ahead_preference(spark):
     fc = forecasts(spark, [("a", -2700, 23), ("b", -2700, 24), ("c", -2700, 30), ("d", -1800, 23), ("e", -1800, 48),
                            ("f", -1800, 30), ("g", -900, 1), ("h", -900, 23), ("i", -900, None)])
     assert result(serving.around_now(fc, T0)) == ["-2700:b", "-1800:f", "-900:h"]
 
 
-def test_g7_label_twice_and_row_at_now_is_future(spark):
+def test_label_twice_and_row_at_now_is_future(spark):
     fc = forecasts(spark, [("a", 1000, 24), ("b", 1100, 0), ("c", 1200, 0), ("d", 1300, 24)])
     assert result(serving.around_now(fc, T0 + 1200)) == ["900:a", "900:c"]
 
@@ -81,22 +81,22 @@ def test_g7_label_twice_and_row_at_now_is_future(spark):
     (0, [("a", 900, 0), ("b", 45000, 7)], ["45000:b"]),
     (0, [("a", -1, 0)], []),
     (450, [("a", 86400, 1), ("b", 86850, 2)], ["86400:a"]),
-], ids=["g8_end_included", "g9_clock_hour_wins", "g10_fallback_latest", "g11_empty", "g12_offset_decides"])
-def test_g8_to_g12_this_time_tomorrow(spark, now, rows, want):
+], ids=["end_included", "clock_hour_wins", "fallback_latest", "empty", "offset_decides"])
+def test_this_time_tomorrow_cases(spark, now, rows, want):
     assert result(serving.this_time_tomorrow(forecasts(spark, rows), T0 + now)) == want
 
 
-def test_g13_past_rows_use_freshest_rule_and_filter_before_ranking(spark):
+def test_past_rows_use_freshest_rule_and_filter_before_ranking(spark):
     fc = forecasts(spark, [("a", -199700, 24), ("b", -199900, 0), ("c", -101, 3), ("d", -100, 0)])
     assert result(serving.in_range(fc, T0, T0 - 200000, T0 - 100)) == ["-199800:b", "0:c"]
 
 
-def test_g14_latest_reading_tie_goes_to_lowest_row_id(spark):
+def test_latest_reading_tie_goes_to_lowest_row_id(spark):
     ob = observations(spark, [("a", 0), ("b", 60), ("c", 60)])
     assert result(readings.latest(ob), "time") == ["60:b"]
 
 
-def test_g15_half_open_range_keeps_duplicates(spark):
+def test_half_open_range_keeps_duplicates(spark):
     ob = observations(spark, [("a", -1), ("b", 0), ("c", 60), ("d", 60), ("e", 120)])
     assert result(readings.in_range(ob, T0, T0 + 120), "time") == ["0:b", "60:c", "60:d"]
 
