@@ -8,13 +8,11 @@ duplicates rows.  ``run`` drives a query over everything that has arrived
 (``availableNow``) and returns when it is done, which is how a scheduled job or a test
 uses it; pass ``once=False`` to keep it running.
 
-Two kinds of state are used:
-
-* Spark's own aggregation state where it stays bounded: the latest reading keeps one
-  row per station.  No watermark is set, because no row may be dropped for lateness.
-* The output tables themselves where Spark's state would grow with the history:
-  deciding whether a ``row_id`` was loaded reads only the partitions a batch touches,
-  and the freshest series re-ranks a batch against the stored winners of its days.
+No stream keeps Spark state: each uses its output table as its state, so state never
+grows beyond the output itself.  Deciding whether a ``row_id`` was loaded reads only the
+partitions a batch touches, the freshest series re-ranks a batch against the stored
+winners of its days, and the latest readings against the stored row of each station.
+No watermark is set, because no row may be dropped for lateness.
 """
 
 from __future__ import annotations
@@ -74,30 +72,37 @@ def ingest(spark: SparkSession, landing: str, store: loading.Store, spec: loadin
     return run(stream.writeStream.foreachBatch(batch), checkpoint, once)
 
 
+_LATEST_STORED = T.StructType([
+    T.StructField("station_id", T.LongType()),
+    T.StructField("time", T.LongType()),
+    *[T.StructField(S.MEASURE_OUTPUT_NAMES[m], T.DoubleType()) for m in S.MEASURES],
+    T.StructField("__row_id", T.LongType()),
+])
+
+
 def latest_by_station(spark: SparkSession, landing: str, out: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Keep every station's latest reading current as readings arrive.
 
-    A streaming aggregation keeps, per station, the maximum of
-    ``(time, -row_id, measures)``: the greatest time, lowest ``row_id`` on ties.  Its state
-    is one row per station.  Each micro-batch writes the complete table (one row per
-    station) as a new snapshot of the output.
+    No streaming state is kept: the output table, one row per station, is the state.
+    Each micro-batch takes its own latest row per station (greatest time, lowest
+    ``row_id`` on ties), ranks it against the stored row, and writes the result as a new
+    snapshot of the table.  A replayed batch yields the same snapshot.
     """
-    rows = landing_stream(spark, landing, "observations").where(
-        F.col("station_id").isNotNull() & F.col("time").isNotNull()
-    )
-    best = rows.groupBy("station_id").agg(
-        F.max(F.struct(F.col("time"), (-F.col("row_id")).alias("neg_row_id"), *[F.col(m) for m in S.MEASURES]))
-        .alias("r")
-    )
     table = PartTable(spark, out)
+    order = [F.col("time").desc(), F.col("__row_id").asc()]
 
     def batch(df: DataFrame, epoch: int) -> None:
-        snapshot = df.select("station_id", "r.time", *[F.col(f"r.{m}").alias(S.MEASURE_OUTPUT_NAMES[m])
-                                                       for m in S.MEASURES])
-        folder, n = table.write_part(snapshot)
+        rows = df.where(F.col("station_id").isNotNull() & F.col("time").isNotNull())
+        fresh = first_per_group(rows, ["station_id"], order=[F.col("time").desc(), F.col("row_id").asc()]).select(
+            "station_id", "time", *[F.col(m).alias(S.MEASURE_OUTPUT_NAMES[m]) for m in S.MEASURES],
+            F.col("row_id").alias("__row_id"),
+        )
+        merged = first_per_group(table.read(_LATEST_STORED).unionByName(fresh), ["station_id"], order)
+        folder, n = table.write_part(merged)
         table.commit({"latest": (folder, n)})
 
-    return run(best.writeStream.outputMode("complete").foreachBatch(batch), checkpoint, once)
+    stream = landing_stream(spark, landing, "observations")
+    return run(stream.writeStream.foreachBatch(batch), checkpoint, once)
 
 
 def read_latest(spark: SparkSession, out: str) -> DataFrame:
