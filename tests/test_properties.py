@@ -63,3 +63,13 @@ def test_batch_readings_equal_single_calls(spark, small):
         single = readings.in_range(ob.where(F.col("station_id") == r["station_id"]), r["start_time"], r["end_time"])
         batch = answers.where(F.col("request_id") == r["request_id"]).drop("request_id")
         assert rows(batch) == rows(single.drop("station_id")), r["request_id"]
+
+
+@pytest.mark.parametrize("first", [1743465600 + 450, 1743465600 + 449, 1743465600 + 7, 1743465600 + 899])
+def test_replay_at_odd_clock_phases_matches_brute_force(spark, odd, first):
+    from compare import assert_same, duck
+    from leadtime.plans import history
+
+    last = first + 30 * 3600
+    got = history.this_time_tomorrow_replay(read_forecasts(spark, odd), first, last)
+    assert_same(got, duck(odd, history.TOMORROW_REPLAY_SQL.format(first=first, last=last, model="DMI")))
