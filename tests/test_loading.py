@@ -175,3 +175,26 @@ def test_validate_and_series_jobs_write_their_tables(spark, small, scratch_dir):
     assert keys and all(k.split("_")[0] in ("DMI", "VIA") for k in keys)
     again = analysis.freshest_series_history(spark, small, out=f"{scratch_dir}/s")
     assert_same(again, duck(small, history.FRESHEST_SERIES_SQL))
+
+
+def test_answer_batch_resumes_after_a_stop(spark, small, scratch_dir, monkeypatch):
+    from leadtime.plans import answers
+
+    real = R.observations_for_requests
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped before the observation answers")
+
+    monkeypatch.setattr(R, "observations_for_requests", stop)
+    with pytest.raises(RuntimeError):
+        answers.answer_batch(spark, read_table(spark, small, "requests"), read_table(spark, small, "forecasts"),
+                             read_table(spark, small, "observations"), scratch_dir)
+    done = {k.split("/")[1] for k in parts.PartTable(spark, scratch_dir).keys()}
+    assert done == {"validated", "quarantine", "forecast_answers"}
+    monkeypatch.setattr(R, "observations_for_requests", real)
+    resumed = answers.answer_batch(spark, read_table(spark, small, "requests"), read_table(spark, small, "forecasts"),
+                                   read_table(spark, small, "observations"), scratch_dir)
+    fresh = J.answer_request_batch(spark, small, out=f"{scratch_dir}-fresh")
+    assert sorted(normalise(resumed.collect()), key=str) == sorted(normalise(fresh.collect()), key=str)
+    table = parts.PartTable(spark, scratch_dir)
+    assert len(table.state()["all/forecast_answers"]) == 1
