@@ -34,7 +34,7 @@ from leadtime.llm import textbatch as tb
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 SAMPLES = 2
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 4 << 20
 SAMPLES_TYPE = "array<struct<sample:int,ids:array<int>,log_prob:double,noisy:double,log_inclusion:double>>"
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -60,18 +60,21 @@ class Vocabulary:
         self.longest = max(len(self.pieces[i]) for i in usual)
         sizes = np.array([len(self.pieces[i]) for i in usual])
         chars = np.frombuffer("".join(self.pieces[i].ljust(self.longest) for i in usual).encode("utf-32-le"), np.uint32).reshape(len(usual), -1)
-        keys = np.zeros(len(usual), np.uint64)
+        # Every beginning of a piece is listed, so that a search can stop where none goes on.
+        keys, prefixes = np.zeros(len(usual), np.uint64), {}
         for length in range(self.longest):
             keys = np.where(sizes > length, self.extend(keys, chars[:, length].astype(np.uint64)), keys)
-        self.tables, left = [], np.arange(len(usual))
+            for key, size, piece in zip(keys.tolist(), sizes.tolist(), usual, strict=True):
+                if size > length:
+                    prefixes[key] = piece if size == length + 1 else prefixes.get(key, -1)
+        keys, values = np.fromiter(prefixes, np.uint64, len(prefixes)), np.fromiter(prefixes.values(), np.int32, len(prefixes))
+        self.tables, left = [], np.arange(len(keys))
         while len(left):
-            slots = np.full(1 << 20, -1, np.int32)
-            slots[self._slot(keys[left], len(self.tables))] = np.array(usual, np.int32)[left]
-            held = np.zeros(1 << 20, np.uint64)
-            held[self._slot(keys[left], len(self.tables))] = keys[left]
-            taken = held[self._slot(keys[left], len(self.tables))] == keys[left]
+            slot = self._slot(keys[left], len(self.tables))
+            held, slots = np.zeros(1 << 20, np.uint64), np.zeros(1 << 20, np.int32)
+            held[slot], slots[slot] = keys[left], values[left]
             self.tables.append((held, slots))
-            left = left[~taken]
+            left = left[held[slot] != keys[left]]
 
     @staticmethod
     def extend(keys: np.ndarray, chars: np.ndarray) -> np.ndarray:
@@ -83,11 +86,12 @@ class Vocabulary:
         return (keys >> np.uint64(7 * table) & np.uint64((1 << 20) - 1)).astype(np.int64)
 
     def find(self, keys: np.ndarray) -> np.ndarray:
-        """The piece with each key, or -1."""
-        found = np.full(len(keys), -1, np.int32)
+        """The piece with each key, -1 for the beginning of a longer piece, or -2."""
+        found = np.full(len(keys), -2, np.int32)
         for number, (held, slots) in enumerate(self.tables):
-            at = self._slot(keys, number)
-            found = np.where(held[at] == keys, slots[at], found)
+            left = np.flatnonzero(found == -2) if number else slice(None)
+            at = self._slot(keys[left], number)
+            found[left] = np.where(held[at] == keys[left], slots[at], -2)
         return found
 
 
@@ -109,6 +113,7 @@ class Lattice:
         # A mark inside a word is a character of the text and not a blank.
         inside = codes == ord(SPACE)
         inside[self.first] = False
+        self.ascii = np.array([known.bytes[b] for b in range(128)])
         self.codes = np.where(inside, np.uint64(0x200000), codes)
         n = len(codes)
         self.over = np.zeros(n, bool)
@@ -121,31 +126,45 @@ class Lattice:
         for length in range(longest):
             far = left[at] > length
             at, keys = at[far], known.extend(keys[far], self.codes[at[far] + length])
-            self.piece[at, length] = known.find(keys)
+            found = known.find(keys)
+            self.piece[at, length] = np.maximum(found, -1)
+            at, keys = at[found > -2], keys[found > -2]
         # Characters that are no piece are spelt in bytes, as number ``size``.
         alone = (left > 0) & (self.piece[:, 0] < 0)
         self.piece[alone, 0] = known.size
+        self.ascii = np.array([self.known.bytes[b] for b in range(128)])
         self.rest = np.zeros(n)
         self.ways = np.ones(n)
-        self.choice = np.zeros((n, longest), np.float32)
-        order = np.argsort(left, kind="stable")
-        ends = np.searchsorted(left[order], np.arange(int(left.max()) + 2))
-        for distance in range(1, int(left.max()) + 1):
-            own = order[ends[distance] : ends[distance + 1]]
-            reach = min(distance, longest)
-            pieces = self.piece[own, :reach]
-            after = own[:, None] + np.arange(1, reach + 1)
-            scores = np.where(pieces >= 0, known.scores[pieces] + self.rest[after], -np.inf)
-            top = scores.max(axis=1)
-            chances = np.exp(scores - top[:, None])
-            total = chances.sum(axis=1)
+        # One edge per piece, in order of the distance that is left and then of the position.
+        order = np.argsort(left, kind="stable")[np.count_nonzero(left == 0) :]
+        row, length = np.nonzero(self.piece[order] >= 0)
+        start = order[row]
+        after, scores = start + length + 1, known.scores[self.piece[start, length]]
+        firsts = np.flatnonzero(np.diff(row, prepend=-1))
+        chances = np.empty(len(row))
+        steps = np.searchsorted(left[order], np.arange(1, int(left.max(initial=0)) + 2))
+        for low, high in zip(steps[:-1], steps[1:], strict=True):
+            if low == high:
+                continue
+            a, b = firsts[low], firsts[high] if high < len(firsts) else len(row)
+            at, own = firsts[low:high] - a, order[low:high]
+            found = scores[a:b] + self.rest[after[a:b]]
+            top = np.maximum.reduceat(found, at)
+            found = np.exp(found - top[row[a:b] - low])
+            total = np.add.reduceat(found, at)
+            chances[a:b] = found / total[row[a:b] - low]
             self.rest[own] = top + np.log(total)
-            self.ways[own] = np.minimum(np.where(pieces >= 0, self.ways[after], 0).sum(axis=1), 1e6)
-            summed = np.cumsum(chances / total[:, None], axis=1)
-            last = reach - 1 - np.argmax(pieces[:, ::-1] >= 0, axis=1)
-            summed[np.arange(reach) >= last[:, None]] = 2
-            self.choice[own, :reach] = summed
-            self.choice[own, reach:] = 2
+            self.ways[own] = np.minimum(np.add.reduceat(self.ways[after[a:b]], at), 1e6)
+        self.choice = np.zeros((n, longest), np.float32)
+        self.choice[start, length] = chances
+        np.cumsum(self.choice, axis=1, out=self.choice)
+        last = np.append(firsts[1:], len(row)) - 1
+        self.last = np.zeros(n, np.int64)
+        self.last[order] = length[last]
+
+    def _spelt(self, codes: np.ndarray) -> np.ndarray:
+        """What stands for characters that are no piece: a byte, or the code until its bytes are written."""
+        return np.where(codes < 128, self.ascii[np.minimum(codes, 127)], self.known.size + codes)
 
     def draw(self, words: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """One segmentation per word: pieces per word, all pieces, and log probabilities."""
@@ -156,11 +175,12 @@ class Lattice:
         while len(who):
             step += 1
             u = (tb.mix64(seeds[who] + np.uint64(step * int(_STEP) & (1 << 64) - 1)) >> np.uint64(40)).astype(np.float32) / np.float32(1 << 24)
-            length = (self.choice[at] <= u[:, None]).sum(axis=1)
+            length = np.minimum((self.choice[at] <= u[:, None]).sum(axis=1), self.last[at])
             piece = self.piece[at, length].astype(np.int64)
             total[who] += self.known.scores[piece]
-            # Spelt characters carry their code until the bytes are written.
-            pieces.append(np.where(piece == self.known.size, self.known.size + self.codes[at].astype(np.int64), piece))
+            spelt = np.flatnonzero(piece == self.known.size)
+            piece[spelt] = self._spelt(self.codes[at[spelt]].astype(np.int64))
+            pieces.append(piece)
             owners.append(who)
             at = at + length + 1
             going = ~self.over[at]
@@ -170,8 +190,8 @@ class Lattice:
         return np.bincount(owner, minlength=len(words)), np.concatenate(pieces)[order] if pieces else owner, np.minimum(total, 0)
 
 
-    def _steps(self, at: int, banned: list[tuple[int, ...]]) -> list[tuple[float, int, int, list]]:
-        """The ways on from a position: chance without the banned tails, piece, next position and tails left."""
+    def _steps(self, at: int, banned: list[tuple[int, ...]]) -> list[tuple[float, int, int, list, float]]:
+        """The ways on from a position: chance without the banned tails, piece, next position, tails left and score."""
         tails: dict[int, list] = {}
         for tail in banned:
             tails.setdefault(tail[0], []).append(tail[1:])
@@ -179,9 +199,9 @@ class Lattice:
         for length in np.flatnonzero(self.piece[at] >= 0):
             piece, after = int(self.piece[at, length]), int(at + length + 1)
             chance = math.exp(self.known.scores[piece] + self.rest[after] - self.rest[at])
-            number = piece + int(self.codes[at]) if piece == self.known.size else piece
+            number = int(self._spelt(self.codes[at].astype(np.int64))) if piece == self.known.size else piece
             left = tails.get(number, [])
-            out.append((chance * self.open_chance(after, left), number, after, left))
+            out.append((chance * self.open_chance(after, left), number, after, left, self.known.scores[piece]))
         return out
 
     def open_chance(self, at: int, banned: list[tuple[int, ...]]) -> float:
@@ -196,14 +216,14 @@ class Lattice:
         while not self.over[at]:
             steps = self._steps(at, banned)
             mark = next(uniform) * math.fsum(step[0] for step in steps)
-            for chance, number, after, left in (step for step in steps if step[0] > 0):
+            for chance, number, after, left, score in (step for step in steps if step[0] > 0):
                 mark -= chance
-                chosen = number, after, left
+                chosen = number, after, left, score
                 if mark < 0:
                     break
-            number, at, banned = chosen
+            number, at, banned, score = chosen
             path.append(number)
-            total += self.known.scores[min(number, self.known.size)]
+            total += score
         return tuple(path), min(float(total), 0.0)
 
 
