@@ -44,7 +44,7 @@ def usable_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding: str =
 def _matrix(column) -> np.ndarray:
     """Vectors stored as bytes of 32-bit floats, one per row."""
     values = column.to_pylist()
-    return np.frombuffer(b"".join(values), np.float32).reshape(len(values), -1)
+    return np.frombuffer(b"".join(values), np.float32).reshape(len(values), len(values[0]) // 4 if values else 0)
 
 
 def _best(df: DataFrame, by: str, other: str, size: int) -> DataFrame:
