@@ -34,8 +34,8 @@ from leadtime.llm import textbatch as tb
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 SAMPLES = 2
-SLICE_BYTES = 4 << 20
-SAMPLES_TYPE = "array<struct<sample:int,ids:array<int>,log_prob:double,noisy:double,log_inclusion:double>>"
+SLICE_BYTES = 3 << 20
+SAMPLES_TYPE = "doc_id long, sample int, ids array<int>, log_prob double, noisy double, log_inclusion double"
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -337,9 +337,9 @@ def segmentations(docs: DataFrame, model: str | None = None, samples: int = SAMP
     estimates from the samples are weighted.
     """
     path = model or default_model()
-    element = pa.struct([("sample", pa.int32()), ("ids", pa.list_(pa.int32())), ("log_prob", pa.float64()), ("noisy", pa.float64()), ("log_inclusion", pa.float64())])
 
-    def cut(keys: np.ndarray, texts: pa.Array) -> pa.Array:
+    def cut(doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
+        keys = pc.fill_null(doc_ids, -1).to_numpy(zero_copy_only=False)
         texts = pc.fill_null(texts, "")
         lists = pc.split_pattern(texts, " ")
         coded = lists.flatten().dictionary_encode()
@@ -356,20 +356,29 @@ def segmentations(docs: DataFrame, model: str | None = None, samples: int = SAMP
         rows = []
         for row, (a, b) in enumerate(zip(ends[:-1], ends[1:], strict=True)):
             if not texts[row].as_py():
-                rows.append([{"sample": 0, "ids": [], "log_prob": 0.0, "noisy": 0.0, "log_inclusion": 0.0}])
+                rows.append([{"sample": 0, "ids": np.empty(0, np.int64), "log_prob": 0.0, "noisy": 0.0, "log_inclusion": 0.0}])
                 continue
             own = [_Sample(sizes[a:b], pieces[at[a] : at[b]], chances[a:b]) for sizes, pieces, chances, at in draws]
             rows.append(sample_text(lattice, words[a:b], own, int(keys[row]) & (1 << 64) - 1 ^ seed))
-        return pa.array(rows, pa.list_(element))
-
-    @F.arrow_udf(SAMPLES_TYPE)
-    def sampled(doc_id: pa.Array, texts: pa.Array) -> pa.Array:
-        keys = pc.fill_null(doc_id, -1).to_numpy(zero_copy_only=False)
-        parts = [cut(keys[a:b], texts.slice(a, b - a)) for a, b in tb.slice_bounds(tb.text_sizes(texts), SLICE_BYTES)]
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(element))
-
-    rows = docs.select("doc_id", sampled(F.col("doc_id").cast("long"), F.col("text").cast("string")).alias("samples"))
-    return rows.select("doc_id", F.inline("samples"))
+        found = [sample for row in rows for sample in row]
+        ids = np.concatenate([f["ids"] for f in found]).astype(np.int32)
+        offsets = tb.starts_of(np.fromiter((len(f["ids"]) for f in found), np.int64, len(found))).astype(np.int32)
+        return pa.RecordBatch.from_arrays(
+            [
+                doc_ids.take(pa.array(np.repeat(np.arange(len(rows)), [len(row) for row in rows]))),
+                pa.array([f["sample"] for f in found], pa.int32()),
+                pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids)),
+                *(pa.array([f[name] for f in found], pa.float64()) for name in ("log_prob", "noisy", "log_inclusion")),
+            ],
+            names=["doc_id", "sample", "ids", "log_prob", "noisy", "log_inclusion"],
+        )
+
+    def sampled(batches):
+        for batch in batches:
+            for a, b in tb.slice_bounds(tb.text_sizes(batch.column(1)), SLICE_BYTES):
+                yield cut(batch.column(0).slice(a, b - a), batch.column(1).slice(a, b - a))
+
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(sampled, SAMPLES_TYPE)
 
 
 def document_segmentations(spark: SparkSession, source: str) -> DataFrame:
