@@ -38,7 +38,7 @@ LENGTH = 200
 PERIOD = 91
 # A perfect difference cover: each residue but 0 is the difference of exactly one pair.
 COVER = [0, 1, 3, 9, 27, 49, 56, 61, 77, 81]
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 BUCKET_KEYS = 2_000_000
 
 _BASE = 0x9E3779B97F4A7C15
@@ -68,8 +68,7 @@ class Chunk:
     def __init__(self, body: bytes, sizes: list[int]):
         self.data = np.frombuffer(body, np.uint8)
         self.starts = tb.starts_of(np.asarray(sizes, np.int64))
-        size = 1 << max(20, int(len(self.data) + 1).bit_length())
-        powers, self.inverse = _powers(size)
+        powers, self.inverse = _powers((len(self.data) // (1 << 20) + 1) << 20)
         self.sums = np.zeros(len(self.data) + 1, np.uint64)
         np.cumsum(_byte_values()[self.data] * powers[: len(self.data)], out=self.sums[1:])
         self.end = np.repeat(self.starts[1:], np.diff(self.starts))
