@@ -19,6 +19,9 @@ from leadtime.llm import textbatch as tb
 
 VOCABULARY = "byte_bpe_50k.json"
 
+# Text encoded at once: larger slices share more words.
+SLICE_BYTES = 6 << 20
+
 # How byte-level BPE of this family cuts a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 

@@ -51,7 +51,7 @@ def document_pieces(docs: DataFrame, vocabulary: str, limit: int = SEQUENCE, end
             ])
         return pa.array(rows, pa.list_(pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])))
 
-    return docs.select("doc_id", tb.over_texts(F.col("text"), cut, PIECES_TYPE).alias("pieces")).select("doc_id", F.inline("pieces"))
+    return docs.select("doc_id", tb.over_texts(F.col("text"), cut, PIECES_TYPE, bpe.SLICE_BYTES).alias("pieces")).select("doc_id", F.inline("pieces"))
 
 
 def full_patterns(present: np.ndarray, limit: int) -> np.ndarray:

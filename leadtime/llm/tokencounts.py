@@ -34,7 +34,7 @@ def counted(docs: DataFrame, vocabulary: str, tokenizer: str) -> DataFrame:
     def count(texts: pa.Array) -> pa.Array:
         return pa.array(np.diff(bpe.token_ids(texts, vocabulary)[0]))
 
-    tokens = tb.over_texts(F.col("text"), count, "bigint")
+    tokens = tb.over_texts(F.col("text"), count, "bigint", bpe.SLICE_BYTES)
     return docs.select("doc_id", F.struct("source", "lang", F.lit(tokenizer).alias("tokenizer"), tokens.alias("tokens")).cast(IMAGE).alias("image"))
 
 
