@@ -47,13 +47,8 @@ def with_clock(df: DataFrame, as_of: int) -> DataFrame:
     """Attach the clock values as literal columns: now, a day back and ahead, and the target hour."""
     target = as_of + DAY
     hour = target - target % HOUR
-    return df.withColumns({
-        "now": F.lit(int(as_of)),
-        "day_back": F.lit(int(as_of - DAY)),
-        "day_ahead": F.lit(int(target)),
-        "target_hour_start": F.lit(int(hour)),
-        "target_hour_end": F.lit(int(hour + HOUR)),
-    })
+    clock = {"now": as_of, "day_back": as_of - DAY, "day_ahead": target, "target_hour_start": hour, "target_hour_end": hour + HOUR}
+    return df.withColumns({name: F.lit(int(t)).cast("bigint") for name, t in clock.items()})
 
 
 def bucket_fixed(df: DataFrame, width: int = FINE_WIDTH, time_col: str = "predicted_time",
@@ -73,8 +68,8 @@ def bucket_by_horizon(df: DataFrame, as_of, time_col: str = "predicted_time", ou
 
 
 def sort_by_time(df: DataFrame, time_col: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Ascending final order: keys, then time."""
-    return df.orderBy(*keys, time_col)
+    """Ascending final order: keys, then time, then ``row_id`` where the table has one."""
+    return df.orderBy(*keys, time_col, *(["row_id"] if "row_id" in df.columns else []))
 
 
 def nearest_bucket(df: DataFrame, target: int, keys: Sequence[str] = ("station_id",), label: str = "label") -> DataFrame:

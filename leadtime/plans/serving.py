@@ -37,6 +37,10 @@ def candidates(forecasts: DataFrame, model: str, lo: int, hi: int, closed: bool
     return rows
 
 
+# Days that date literals can name: the first second of year 1000 and the last of year 9999.
+FIRST_SECOND, LAST_SECOND = -30610224000, 253402300799
+
+
 def within_days(df: DataFrame, time_col: str, lo: int, hi: int) -> DataFrame:
     """Add the matching ``day`` filter when the table is partitioned by the UTC day of ``time_col``.
 
@@ -45,7 +49,7 @@ def within_days(df: DataFrame, time_col: str, lo: int, hi: int) -> DataFrame:
     """
     if "day" not in df.columns:
         return df
-    first, last = utc_date(lo), utc_date(hi)
+    first, last = (utc_date(min(max(t, FIRST_SECOND), LAST_SECOND)) for t in (lo, hi))
     return df.where((F.col("day") >= F.lit(first)) & (F.col("day") <= F.lit(last)))
 
 

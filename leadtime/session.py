@@ -6,12 +6,11 @@ the cluster names in ``spark.checkpoint.dir`` (or a folder the caller passes).
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import uuid
-from pathlib import Path
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Settings that matter for the plans in this library: adaptive execution re-plans joins
 # and partition counts from runtime sizes and splits skewed join partitions.
@@ -56,23 +55,20 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-@functools.lru_cache(maxsize=1)
-def code_fingerprint() -> str:
-    """A digest of the library's own source files."""
-    h = hashlib.sha1()
-    for path in sorted(Path(__file__).resolve().parent.rglob("*.py")):
-        h.update(path.read_bytes())
-    return h.hexdigest()[:12]
+# Raised whenever the rows that a resumable job writes change their meaning.
+WRITTEN_VERSION = 1
 
 
 def source_folder(spark: SparkSession, job: str, source: str) -> str:
-    """A stable folder for ``job`` over ``source``: reruns over the same input find their earlier work.
+    """A folder for ``job`` over the files now under ``source``.
 
-    The folder also depends on the library's code, so a run of changed code never
-    resumes into tables another version wrote.
+    It follows from the files' paths, sizes and modification times: a stopped run finds its
+    finished steps again, while added or replaced files start a folder of their own.
     """
-    digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_root(spark)}/leadtime/{code_fingerprint()}/{job}/{digest}"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source)
+    key = F.xxhash64("path", "length", F.unix_micros("modificationTime")).cast("decimal(38,0)")
+    digest = hashlib.sha1(repr((source.rstrip("/"), *files.agg(F.count(F.lit(1)), F.sum(key)).first())).encode()).hexdigest()[:16]
+    return f"{shared_root(spark)}/leadtime/v{WRITTEN_VERSION}/{job}/{digest}"
 
 
 def new_run_folder(spark: SparkSession, job: str, out: str | None = None) -> str:

@@ -59,7 +59,7 @@ def conform(df: DataFrame, declared: T.StructType, strict: bool = False, name: s
         if stored[f.name] == f.dataType:
             cols.append(c)
         elif isinstance(f.dataType, T.TimestampType) and isinstance(stored[f.name], T.TimestampNTZType):
-            cols.append(F.to_utc_timestamp(c.cast("timestamp"), F.current_timezone()).alias(f.name))
+            cols.append(F.concat(c.cast("string"), F.lit("+00:00")).cast("timestamp").alias(f.name))
         else:
             cols.append(c.cast(f.dataType).alias(f.name))
     return df.select(*cols)
