@@ -5,7 +5,8 @@ even when some of its rows lie across midnight, so a day reads the rows up to ha
 bucket on either side.  Days are processed in ascending order, ``days_per_job`` at a
 time; a group of days is committed together once written, so a stopped backfill
 resumes at the first day not yet committed and the result never depends on how many
-runs it took.
+runs it took.  A part's key names its day and a digest of the day's forecasts: days whose
+forecasts have changed since are rebuilt, and days that have none left are taken out.
 """
 
 from __future__ import annotations
@@ -32,22 +33,21 @@ SERIES_SCHEMA = T.StructType([
 ])
 
 
-def label_days(forecasts: DataFrame) -> list[dt.date]:
-    """UTC days holding at least one label; one row per day, so bounded by the history's length."""
-    rows = history.labelled(forecasts).select(utc_day("label").alias("d")).distinct().collect()
-    return sorted(r["d"] for r in rows)
+def label_days(forecasts: DataFrame) -> dict[dt.date, str]:
+    """Part keys by UTC day holding at least one label; one row per day, so bounded by the history's length."""
+    digest = F.sum(F.xxhash64(*forecasts.columns).cast("decimal(38,0)"))
+    rows = history.labelled(forecasts).groupBy(utc_day("label").alias("d")).agg(F.count(F.lit(1)).alias("n"), digest.alias("digest"))
+    return {r["d"]: f"{r['d']}/{r['n']}/{r['digest']}" for r in rows.orderBy("d").collect()}
 
 
-def series_for_days(forecasts: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    """Freshest series for labels dated ``first``..``last``, with a ``label_day`` column."""
+def series_for_days(forecasts: DataFrame, days: list[dt.date]) -> DataFrame:
+    """Freshest series for labels dated one of the ascending ``days``, with a ``label_day`` column."""
     epoch = dt.date(1970, 1, 1)
-    lo = (first - epoch).days * DAY - FINE_WIDTH // 2
-    hi = ((last - epoch).days + 1) * DAY + FINE_WIDTH // 2
+    lo = (days[0] - epoch).days * DAY - FINE_WIDTH // 2
+    hi = ((days[-1] - epoch).days + 1) * DAY + FINE_WIDTH // 2
     t = F.col("predicted_time")
     rows = history.labelled(forecasts.where((t >= lo) & (t < hi)))
-    rows = rows.withColumn("label_day", utc_day("label")).where(
-        (F.col("label_day") >= F.lit(first)) & (F.col("label_day") <= F.lit(last))
-    )
+    rows = rows.withColumn("label_day", utc_day("label")).where(F.col("label_day").isin(days))
     best = freshest_per_bucket(rows, ["station_id", "model_name"])
     return S.project_forecast(best, ["station_id", "model_name"]).withColumn("label_day", utc_day("predictedTime"))
 
@@ -59,18 +59,23 @@ def backfill_days(spark: SparkSession, forecasts: DataFrame, out: str, days_per_
     ``stop_after`` ends the run after that many jobs, leaving the rest for a later run.
     """
     table = PartTable(spark, out)
-    finished = table.keys()
-    todo = [d for d in label_days(forecasts) if str(d) not in finished]
+    days = label_days(forecasts)
+    stored = table.keys()
+    outdated = stored - set(days.values())
+    gone = [k for k in outdated if k.split("/")[0] not in {str(d) for d in days}]
+    if gone:
+        table.commit({k: None for k in gone})
+    todo = [d for d, key in days.items() if key not in stored]
     jobs = 0
     for i in range(0, len(todo), days_per_job):
         if stop_after is not None and jobs >= stop_after:
             break
         group = todo[i:i + days_per_job]
         folder = table.new_folder()
-        series = series_for_days(forecasts, group[0], group[-1]).hint("rebalance", "label_day")
+        series = series_for_days(forecasts, group).hint("rebalance", "label_day")
         series.write.mode("errorifexists").partitionBy("label_day").parquet(folder)
         counts = written_counts(spark, folder, "label_day")
-        table.commit({str(d): ((f"{folder}/label_day={d}", counts[str(d)]) if str(d) in counts else None)
-                      for d in group})
+        replaced = {k: None for k in outdated if k.split("/")[0] in {str(d) for d in group}}
+        table.commit(replaced | {days[d]: (f"{folder}/label_day={d}", counts[str(d)]) for d in group})
         jobs += 1
     return table.read(SERIES_SCHEMA)

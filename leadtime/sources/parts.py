@@ -7,7 +7,13 @@ folders that nothing reads yet; a *commit* then records, in one small JSON file,
 folders now hold each of one or more keys.  Readers take, per key, the folders of the
 latest commit naming it, so a commit is all or nothing: a job stopped before its commit
 leaves the table as it was, and a restarted job simply writes new folders.  Folders
-that lost their key stay on disk for audit; nothing here removes files.
+that lost their key stay on disk for audit; nothing here removes rows.
+
+A commit's record appears under its final name in one step that fails when the name is
+taken, so of two writers with the same number one publishes and the other gets a
+``CommitConflict``.  This needs a file system that renames atomically, as HDFS does.
+Every ``SNAPSHOT_EVERY``-th record repeats the whole state, so readers open only the
+newest snapshot and the records after it.
 
 Delta Lake or Apache Iceberg give the same guarantees with more features; this log is
 the minimum the jobs need when neither is on the classpath.
@@ -16,9 +22,11 @@ the minimum the jobs need when neither is on the classpath.
 from __future__ import annotations
 
 import datetime as dt
+import json
+import os
 import uuid
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -32,6 +40,9 @@ LOG_SCHEMA = T.StructType([
 _READ_SCHEMA = T.StructType([*LOG_SCHEMA.fields, T.StructField("commit", T.IntegerType())])
 
 
+SNAPSHOT_EVERY = 64
+
+
 class CommitConflict(RuntimeError):
     """Another writer committed the same commit number first."""
 
@@ -45,15 +56,26 @@ class PartTable:
         self.log = f"{self.root}/_log"
         self._rows: list | None = None
 
+    def _file_system(self, path):
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _records(self) -> list[str]:
+        """Paths of the commit records from the newest snapshot on."""
+        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.log}/commit=*/*.json")
+        paths = [f.getPath() for f in self._file_system(pattern).globStatus(pattern) or []]
+        found = [(int(p.getParent().getName().split("=")[1]), p.getName(), p.toString()) for p in paths]
+        first = max((number for number, name, _ in found if name == "snapshot.json"), default=0)
+        return [path for number, _, path in found if number >= first]
+
     def _log_rows(self, fresh: bool = False) -> list:
         """Commit records, read once per table object and again after each commit (or when ``fresh``)."""
         if self._rows is None or fresh:
-            try:
-                df = self.spark.read.schema(_READ_SCHEMA).json(self.log)
-                # One row per key and commit; bounded by the number of keys times commits.
-                self._rows = df.where(df.key.isNotNull()).select("commit", "key", "folder", "rows").collect()
-            except AnalysisException:
-                self._rows = []
+            paths = self._records()
+            # One row per key of the snapshot and per key of each later commit.
+            self._rows = (
+                self.spark.read.schema(_READ_SCHEMA).option("basePath", self.log).json(paths)
+                .where("key is not null").select("commit", "key", "folder", "rows").collect()
+            ) if paths else []
         return self._rows
 
     def state(self) -> dict[str, list[tuple[str, int]]]:
@@ -100,6 +122,9 @@ class PartTable:
             return last
         number = last + 1
         now = dt.datetime.now(dt.timezone.utc).isoformat()
+        snapshot = number % SNAPSHOT_EVERY == 0
+        if snapshot:
+            parts = {**self.state(), **parts}
         records = []
         for k, entries in parts.items():
             if entries is None or (isinstance(entries, tuple) and entries[0] is None):
@@ -107,15 +132,37 @@ class PartTable:
             elif isinstance(entries, tuple):
                 entries = [entries]
             records += [(k, folder, int(rows), now) for folder, rows in entries] or [(k, "", 0, now)]
-        try:
-            self.spark.createDataFrame(records, LOG_SCHEMA).coalesce(1).write.mode("errorifexists").json(
-                f"{self.log}/commit={number}"
-            )
-        except AnalysisException as exc:
-            raise CommitConflict(f"commit {number} already exists") from exc
+        lines = [json.dumps(dict(zip(LOG_SCHEMA.names, r, strict=True))) + "\n" for r in records]
+        self._publish(number, "snapshot.json" if snapshot else "record.json", "".join(lines))
         self._rows = None
         return number
 
+    def _publish(self, number: int, name: str, text: str) -> None:
+        """Write a record and give it its final name, unless another writer has taken it."""
+        jvm = self.spark._jvm
+        hadoop = jvm.org.apache.hadoop.fs
+        target = hadoop.Path(f"{self.log}/commit={number}/{name}")
+        draft = hadoop.Path(f"{self.log}/commit={number}/_{uuid.uuid4().hex}.draft")
+        fs = self._file_system(target)
+        stream = fs.create(draft, False)
+        stream.write(bytearray(text, "utf-8"))
+        stream.close()
+        try:
+            if fs.getUri().getScheme() == "file":
+                # Renaming on a local disk can overwrite; making a link never does.
+                os.link(draft.toUri().getPath(), target.toUri().getPath())
+            else:
+                keep = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+                keep[0] = hadoop.Options.Rename.NONE
+                context = hadoop.FileContext.getFileContext(fs.getUri(), self.spark._jsc.hadoopConfiguration())
+                context.rename(fs.makeQualified(draft), fs.makeQualified(target), keep)
+        except (FileExistsError, Py4JJavaError) as exc:
+            if fs.exists(target):
+                raise CommitConflict(f"commit {number} already exists") from exc
+            raise
+        finally:
+            fs.delete(draft, False)
+
     def read(self, schema: T.StructType, keys: list[str] | None = None) -> DataFrame:
         """Rows of the current parts (all, or those of ``keys``), with ``schema``."""
         state = self.state()

@@ -63,3 +63,10 @@ def test_equal_times_are_sorted_by_row_id(spark):
     rows = spark.createDataFrame([(3, 10), (1, 10), (2, 5), (4, 20)], "row_id long, time long")
     assert [r.row_id for r in sort_by_time(rows, "time").collect()] == [2, 1, 3, 4]
     assert {r.row_id for r in filter_time_range(rows, "time", 5, 20).collect()} == {1, 2, 3}
+
+
+def test_readings_in_a_half_open_range(spark):
+    from leadtime.operators.timeline import filter_time_range
+
+    rows = spark.createDataFrame([(9,), (10,), (19,), (20,), (None,)], "time long")
+    assert sorted(r.time for r in filter_time_range(rows, "time", 10, 20).collect()) == [10, 19]

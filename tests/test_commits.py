@@ -1,0 +1,80 @@
+"""Commits with two writers and long logs, and jobs whose input grows between runs."""
+
+from __future__ import annotations
+
+import datetime as dt
+import threading
+from concurrent.futures import ThreadPoolExecutor
+
+import pytest
+from pyspark.sql import functions as F
+
+from compare import assert_same, duck, key, normalise
+from leadtime.plans import answers, backfill, history
+from leadtime.sources import parts
+from leadtime.sources.tables import read_table
+
+
+def test_taken_commit_number_is_refused_where_records_are_renamed(spark, scratch_dir):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.commits.link./tables", f"file://{scratch_dir}")
+    table, late = (parts.PartTable(spark, "viewfs://commits/tables/one") for _ in range(2))
+    late.last_commit = lambda fresh=False: 0
+    table.commit({"part": ("first", 1)})
+    with pytest.raises(parts.CommitConflict):
+        late.commit({"part": ("second", 1)})
+    assert parts.PartTable(spark, table.root).state() == {"part": [("first", 1)]}
+
+
+def test_one_of_two_writers_wins(spark, scratch_dir):
+    for attempt in range(20):
+        root, start = f"{scratch_dir}/{attempt}", threading.Barrier(2)
+
+        def write(name, root=root, start=start):
+            table = parts.PartTable(spark, root)
+            start.wait()
+            try:
+                return name if table.commit({"part": (name, 1)}, expected_last=0) else None
+            except parts.CommitConflict:
+                return None
+
+        with ThreadPoolExecutor(2) as pool:
+            won = [name for name in pool.map(write, ["one", "other"]) if name]
+        assert len(won) == 1
+        assert parts.PartTable(spark, root).state() == {"part": [(won[0], 1)]}
+
+
+def test_readers_open_only_the_newest_snapshot_and_later_records(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(parts, "SNAPSHOT_EVERY", 4)
+    table = parts.PartTable(spark, scratch_dir)
+    for i in range(1, 11):
+        table.commit({f"part-{i}": (f"folder-{i}", i), "part-2": None} if i == 6 else {f"part-{i}": (f"folder-{i}", i)})
+    fresh = parts.PartTable(spark, scratch_dir)
+    assert fresh.last_commit() == 10
+    assert len(fresh._records()) == 3
+    assert fresh.state() == {f"part-{i}": [(f"folder-{i}", i)] for i in range(1, 11) if i != 2}
+
+
+def test_calls_logged_later_are_answered_too(spark, small, scratch_dir):
+    calls, forecasts, observations = (read_table(spark, small, t) for t in ("requests", "forecasts", "observations"))
+
+    def run(rows, folder):
+        return answers.answer_batch(spark, rows, forecasts, observations, f"{scratch_dir}/{folder}")
+
+    first = run(calls.where("request_id % 3 = 0"), "grown")
+    assert first.count() == calls.where("request_id % 3 = 0").count()
+    whole = sorted(map(tuple, run(calls, "whole").collect()))
+    assert sorted(map(tuple, run(calls, "grown").collect())) == whole
+    assert sorted(map(tuple, run(calls, "grown").collect())) == whole
+
+
+def test_backfill_rebuilds_changed_days(spark, small, scratch_dir):
+    forecasts = read_table(spark, small, "forecasts")
+    backfill.backfill_days(spark, forecasts.where(F.col("row_id") % 5 != 0), scratch_dir, days_per_job=60)
+    assert_same(backfill.backfill_days(spark, forecasts, scratch_dir, days_per_job=60), duck(small, history.FRESHEST_SERIES_SQL))
+    before = parts.PartTable(spark, scratch_dir).last_commit()
+    last = max(backfill.label_days(forecasts))
+    kept = forecasts.where(F.col("predicted_time") < (last - dt.date(1970, 1, 1)).days * 86400 - 450)
+    shorter = backfill.backfill_days(spark, kept, scratch_dir, days_per_job=60)
+    want = history.freshest_series(kept).select(*shorter.columns)
+    assert sorted(normalise(shorter.collect()), key=key) == sorted(normalise(want.collect()), key=key)
+    assert parts.PartTable(spark, scratch_dir).last_commit() == before + 1
