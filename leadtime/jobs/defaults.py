@@ -26,7 +26,5 @@ HOURS = 168
 # Default replay period of the this-time-tomorrow replay: every hour of 2025-04-01 .. 2025-04-07.
 REPLAY_FIRST = utc_seconds("2025-04-01T00:00:00")
 REPLAY_LAST = utc_seconds("2025-04-07T23:00:00")
-# Moment that splits the history into a loaded table and a later batch in the merge jobs.
-MERGE_CUTOFF = utc_seconds("2025-04-15T00:00:00")
 # Train/test boundary of the rain classifier: buckets before 2025-05-10 00:00 UTC train it.
 RAIN_SPLIT = utc_seconds("2025-05-10T00:00:00")

@@ -37,13 +37,15 @@ COUNTS_SCHEMA = T.StructType([
 ])
 
 
-def landing_stream(spark: SparkSession, landing: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """Raw rows of ``table`` arriving as Parquet files in ``landing``, oldest file first."""
-    return (
-        spark.readStream.schema(S.TABLES[table])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing)
-    )
+def landing_stream(spark: SparkSession, landing: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """Raw rows of ``table`` arriving as Parquet files in ``landing``, oldest file first.
+
+    A micro-batch takes all files that have arrived, or at most ``files_per_batch``.
+    """
+    reader = spark.readStream.schema(S.TABLES[table])
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing)
 
 
 def run(query_builder, checkpoint: str, once: bool = True, name: str | None = None) -> StreamingQuery:
@@ -62,13 +64,13 @@ def run(query_builder, checkpoint: str, once: bool = True, name: str | None = No
 
 
 def ingest(spark: SparkSession, landing: str, store: loading.Store, spec: loading.TableSpec, checkpoint: str,
-           once: bool = True) -> StreamingQuery:
+           once: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
     """Load arriving raw rows into the clean table; rejects go to quarantine, known ids are dropped."""
 
     def batch(df: DataFrame, epoch: int) -> None:
         loading.append_new(store, df, spec)
 
-    stream = landing_stream(spark, landing, spec.name)
+    stream = landing_stream(spark, landing, spec.name, files_per_batch)
     return run(stream.writeStream.foreachBatch(batch), checkpoint, once)
 
 
@@ -80,7 +82,8 @@ _LATEST_STORED = T.StructType([
 ])
 
 
-def latest_by_station(spark: SparkSession, landing: str, out: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+def latest_by_station(spark: SparkSession, landing: str, out: str, checkpoint: str,
+                      once: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
     """Keep every station's latest reading current as readings arrive.
 
     No streaming state is kept: the output table, one row per station, is the state.
@@ -97,11 +100,12 @@ def latest_by_station(spark: SparkSession, landing: str, out: str, checkpoint: s
             "station_id", "time", *[F.col(m).alias(S.MEASURE_OUTPUT_NAMES[m]) for m in S.MEASURES],
             F.col("row_id").alias("__row_id"),
         )
+        before = table.last_commit(fresh=True)
         merged = first_per_group(table.read(_LATEST_STORED).unionByName(fresh), ["station_id"], order)
         folder, n = table.write_part(merged)
-        table.commit({"latest": (folder, n)})
+        table.commit({"latest": (folder, n)}, expected_last=before)
 
-    stream = landing_stream(spark, landing, "observations")
+    stream = landing_stream(spark, landing, "observations", files_per_batch)
     return run(stream.writeStream.foreachBatch(batch), checkpoint, once)
 
 
@@ -120,7 +124,8 @@ _RANKED_SERIES = T.StructType([
 ])
 
 
-def freshest_buckets(spark: SparkSession, landing: str, out: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+def freshest_buckets(spark: SparkSession, landing: str, out: str, checkpoint: str,
+                      once: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
     """Keep the freshest 15-minute series per station and model current as forecasts arrive.
 
     No streaming state is kept: the series table is the state.  Each micro-batch ranks
@@ -150,19 +155,20 @@ def freshest_buckets(spark: SparkSession, landing: str, out: str, checkpoint: st
         days = sorted(r["d"] for r in winners.select(day.alias("d")).distinct().collect())
         if not days:
             return
+        before = table.last_commit(fresh=True)
         stored = table.read(_RANKED_SERIES, days)
         merged = first_per_group(stored.unionByName(winners), keys, order).withColumn("__day", day)
         folder = table.new_folder()
         merged.hint("rebalance", "__day").write.mode("errorifexists").partitionBy("__day").parquet(folder)
         counts = loading.written_counts(spark, folder, "__day")
-        table.commit({d: (f"{folder}/__day={d}", counts[d]) for d in days if d in counts})
+        table.commit({d: (f"{folder}/__day={d}", counts[d]) for d in days if d in counts}, expected_last=before)
 
-    stream = landing_stream(spark, landing, "forecasts")
+    stream = landing_stream(spark, landing, "forecasts", files_per_batch)
     return run(stream.writeStream.foreachBatch(batch), checkpoint, once)
 
 
 def hourly_counts(spark: SparkSession, landing: str, store: loading.Store, out: str, checkpoint: str,
-                  once: bool = True) -> StreamingQuery:
+                  once: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
     """Keep distinct readings per station and clock hour current, late readings included.
 
     Each micro-batch first adds its new rows to the clean observation table (known
@@ -186,12 +192,12 @@ def hourly_counts(spark: SparkSession, landing: str, store: loading.Store, out:
         written = loading.written_counts(spark, folder, "__day")
         table.commit({d: ((f"{folder}/__day={d}", written[d]) if d in written else (None, 0)) for d in days})
 
-    stream = landing_stream(spark, landing, "observations")
+    stream = landing_stream(spark, landing, "observations", files_per_batch)
     return run(stream.writeStream.foreachBatch(batch), checkpoint, once)
 
 
 def request_answers(spark: SparkSession, landing: str, forecasts: DataFrame, out: str, checkpoint: str,
-                    once: bool = True) -> StreamingQuery:
+                    once: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
     """Answer forecast calls as they are logged, against the current forecast table.
 
     Each micro-batch of calls is validated; invalid calls go to the quarantine part of
@@ -209,7 +215,7 @@ def request_answers(spark: SparkSession, landing: str, forecasts: DataFrame, out
         q_folder, q_rows = table.write_part(validated.where(F.col("error").isNotNull()))
         table.commit({f"answers/{epoch}": (a_folder, a_rows), f"quarantine/{epoch}": (q_folder, q_rows)})
 
-    stream = landing_stream(spark, landing, "requests")
+    stream = landing_stream(spark, landing, "requests", files_per_batch)
     return run(stream.writeStream.foreachBatch(batch), checkpoint, once)
 
 

@@ -79,5 +79,6 @@ def test_request_answers_match_batch(spark, small, scratch_dir, files):
             part = part.where(F.col("asked_at") <= bounds[i + 1])
         part.write.parquet(f"{scratch_dir}/landing/{i:03d}")
     forecasts = read_table(spark, small, "forecasts")
-    jobs.request_answers(spark, f"{scratch_dir}/landing/*", forecasts, f"{scratch_dir}/out", f"{scratch_dir}/ck")
+    jobs.request_answers(spark, f"{scratch_dir}/landing/*", forecasts, f"{scratch_dir}/out", f"{scratch_dir}/ck",
+                         files_per_batch=1)
     assert_same(jobs.read_answers(spark, f"{scratch_dir}/out"), duck(small, R.REQUEST_FORECAST_ANSWERS_SQL))
