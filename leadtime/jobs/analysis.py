@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from leadtime import schema as S
+from leadtime.functions.timegrid import DAY, FINE_WIDTH
 from leadtime.jobs import defaults as D
+from leadtime.operators.timeline import filter_time_range
 from leadtime.plans import estimates, history, quality, readings, verification
 from leadtime.sources.tables import read_forecasts, read_observations, read_requests
 
@@ -97,7 +99,9 @@ def tomorrow_forecast_verification(spark: SparkSession, source: str, first: int
                                    last: int = D.REPLAY_LAST, model: str = S.DEFAULT_MODEL) -> DataFrame:
     """Replayed this-time-tomorrow answers checked against the readings."""
     replay = this_time_tomorrow_replay(spark, source, first, last, model)
-    return verification.tomorrow_verification(replay, read_observations(spark, source))
+    # The answers' buckets begin at the first clock and end a day after the last one.
+    near = filter_time_range(read_observations(spark, source), "time", first - FINE_WIDTH, last + DAY + FINE_WIDTH)
+    return verification.tomorrow_verification(replay, near)
 
 
 def recursive_bias_estimate(spark: SparkSession, source: str, gain: float = 0.1) -> DataFrame:

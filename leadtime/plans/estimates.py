@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,14 +13,15 @@ from leadtime.plans.verification import usable
 
 
 def distinct_labels(forecasts: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct 15-minute labels per station and model (HyperLogLog++, ``rsd`` standard error).
+    """Estimated distinct 15-minute labels per station and model (HyperLogLog, ``rsd`` standard error).
 
-    The sketch is merged map-side, so the shuffle carries one small sketch per group
-    and task instead of the labels themselves.
+    The sketch is merged map-side, so the shuffle carries one sketch per group and task
+    instead of the labels themselves.  It grows with the labels it has seen, so a station
+    with few of them costs little.
     """
-    return history.labelled(forecasts).groupBy("station_id", "model_name").agg(
-        F.approx_count_distinct("label", rsd).alias("labels")
-    )
+    size = min(max(math.ceil(2 * math.log2(1.04 / rsd)), 4), 21)
+    sketch = F.hll_sketch_agg("label", size)
+    return history.labelled(forecasts).groupBy("station_id", "model_name").agg(F.hll_sketch_estimate(sketch).alias("labels"))
 
 
 def temperature_percentiles(observations: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -130,7 +130,8 @@ def convergence(forecasts: DataFrame) -> DataFrame:
 
 def run_inventory(forecasts: DataFrame) -> DataFrame:
     """Rows per station, model and issuing hour (``t - lead hours``, floored to the hour)."""
-    rows = served_models(forecasts).where(F.col("prediction_offset").isNotNull()).transform(one_per_row_id)
+    rows = served_models(forecasts).where(F.col("prediction_offset").isNotNull())
+    rows = rows.select("row_id", *SERIES_KEYS, "predicted_time", "prediction_offset", "received_at").transform(one_per_row_id)
     issue = floor_to(F.col("predicted_time") - F.col("prediction_offset").cast("bigint") * HOUR, HOUR)
     return rows.groupBy(*SERIES_KEYS, issue.alias("issue_hour")).agg(
         F.count(F.lit(1)).alias("rows"),
@@ -144,7 +145,7 @@ def run_inventory(forecasts: DataFrame) -> DataFrame:
 def coverage(forecasts: DataFrame, width: int = FINE_WIDTH) -> DataFrame:
     """Per station, model and UTC day of the label: buckets with any forecast, and their rows."""
     per_day = DAY // width
-    rows = labelled(forecasts, width).transform(one_per_row_id)
+    rows = labelled(forecasts, width).select("row_id", *SERIES_KEYS, "label").transform(one_per_row_id)
     per_label = rows.groupBy(*SERIES_KEYS, "label").agg(F.count(F.lit(1)).alias("__n"))
     return (
         per_label.groupBy(*SERIES_KEYS, utc_day("label").alias("day"))
