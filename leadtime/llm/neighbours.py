@@ -16,6 +16,7 @@ non-finite component, take no part.  Equal scores are ordered by the smaller id.
 
 from __future__ import annotations
 
+import itertools
 import math
 
 import numpy as np
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from leadtime.llm.scratch import Scratch
 
 LINKS, CELLS, CELL_ROWS, ROUNDS = 20, 6, 400, 2
-BEAM, OPENED, HOPS = 400, 200, 8
+BEAM, BEAM_NODES = 400, 40_000
 BLOCK_ROWS = 4096
 LINK_TYPE = "src long, dst long, sim float"
 
@@ -137,6 +138,15 @@ def neighbour_graph(nodes: DataFrame, total: int, scratch: Scratch, rounds: int
     return scratch.keep(_around(links).groupBy("hub").agg(F.collect_list("node").alias("around")).withColumnRenamed("hub", "node"), "graph")
 
 
+def beam_size(total: int) -> int:
+    """How many nodes a search keeps.
+
+    A fixed number would lose more and more of the true neighbours as the graph grows.  On random
+    vectors, the hardest case, about the power 0.65 of the nodes keeps their share; 0.75 leaves room.
+    """
+    return math.ceil(BEAM * max(1.0, total / BEAM_NODES) ** 0.75)
+
+
 def _score(key, asked: pa.Table, held: pa.Table) -> pa.Table:
     """Scores of the asked nodes that lie in one block; those that cannot enter the beam are left out."""
     order = np.argsort(held["node"].to_numpy())
@@ -157,6 +167,7 @@ def search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, total: int, s
 
     ``queries`` has ``query``, ``vec`` and ``start``, the node whose neighbours are opened first.
     """
+    beam = beam_size(total)
     blocks = 1 + total // BLOCK_ROWS
     held = nodes.select("node", "vec").withColumn("block", F.pmod(F.xxhash64("node"), F.lit(blocks)))
     empty = F.array().cast("array<long>")
@@ -164,21 +175,21 @@ def search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, total: int, s
     state_type = "query long, vec binary, ids array<long>, sims array<float>, opened array<long>, open array<long>"
 
     def keep_best(batches):
-        for batch in batches:
+        for batch in (whole.slice(i, 64) for whole in batches for i in range(0, len(whole), 64)):
             rows = []
             for r in batch.to_pylist():
                 ids = np.array([*r["ids"], *(i for part in r["found"] or [] for i in part["ids"])], np.int64)
                 sims = np.array([*r["sims"], *(s for part in r["found"] or [] for s in part["sims"])], np.float32)
-                order = np.lexsort((ids, -sims))[:BEAM]
+                order = np.lexsort((ids, -sims))[:beam]
                 ids, sims = ids[order], sims[order]
                 opened = np.intersect1d(np.array(r["opened"] + r["open"], np.int64), ids)
-                rows.append({"query": r["query"], "vec": r["vec"], "ids": ids, "sims": sims, "opened": opened, "open": ids[~np.isin(ids, opened)][:OPENED]})
+                rows.append({"query": r["query"], "vec": r["vec"], "ids": ids, "sims": sims, "opened": opened, "open": ids[~np.isin(ids, opened)][: beam // 2]})
             yield pa.RecordBatch.from_pylist(rows, batch.schema.remove(batch.schema.get_field_index("found")))
 
-    for hop in range(HOPS):
+    for hop in itertools.count():
         beside = state.select("query", F.explode("open").alias("node")).join(graph, "node")
         beside = beside.groupBy("query").agg(F.array_distinct(F.flatten(F.collect_list("around"))).alias("beside"))
-        least = F.when(F.size("ids") >= BEAM, F.element_at("sims", -1)).otherwise(F.lit(-math.inf)).cast("float").alias("least")
+        least = F.when(F.size("ids") >= beam, F.element_at("sims", -1)).otherwise(F.lit(-math.inf)).cast("float").alias("least")
         fresh = state.join(beside, "query").select("query", "vec", least, F.explode(F.array_except("beside", "ids")).alias("node"))
         asked = fresh.withColumn("block", F.pmod(F.xxhash64("node"), F.lit(blocks))).groupBy("block", "query").agg(
             F.first("vec").alias("vec"), F.first("least").alias("least"), F.collect_list("node").alias("wanted")
@@ -186,9 +197,9 @@ def search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, total: int, s
         scored = asked.groupBy("block").cogroup(held.groupBy("block")).applyInArrow(_score, "query long, ids array<long>, sims array<float>")
         found = scored.groupBy("query").agg(F.collect_list(F.struct("ids", "sims")).alias("found"))
         state = scratch.keep(state.join(found, "query", "left").mapInArrow(keep_best, state_type), f"hop-{hop}")
+        scratch.drop(f"hop-{hop - 1}")
         if state.where(F.size("open") > 0).isEmpty():
-            break
-    return state.select("query", "ids", "sims")
+            return state.select("query", "ids", "sims")
 
 
 def nearest(vectors: DataFrame, asks, k: int = 20) -> DataFrame:

@@ -242,6 +242,16 @@ def test_nearest_vectors_with_odd_rows(spark):
     assert hits >= 0.9 * 20 * len([i for i in fine if i % 20 == 0])
 
 
+@pytest.mark.parametrize(("links", "total"), [([(i, i + 1) for i in range(9)], 10), ([(0, i) for i in range(1, 601)], 200_000)])
+def test_search_follows_long_paths_and_keeps_more_in_large_graphs(spark, links, total):
+    ids = sorted({i for link in links for i in link})
+    nodes = spark.createDataFrame([(i, bytearray(np.array([1, i], np.float32).tobytes())) for i in ids], "node long, vec binary")
+    graph = spark.createDataFrame([(i, [b for a, b in links if a == i] + [a for a, b in links if b == i]) for i in ids], "node long, around array<long>")
+    query = nodes.where("node = 0").select(F.col("node").alias("query"), "vec", F.col("node").alias("start"))
+    found = neighbours.search(query, nodes, graph, total, Scratch(spark, "test")).first()
+    assert sorted({0, *found.ids}) == ids
+
+
 def test_segmentations_round_trip_and_differ(docs, texts):
     known = segmentations.vocabulary(segmentations.default_model())
     by_id = {i: t or "" for i, t in texts}
