@@ -47,24 +47,33 @@ def _donor(place: Column, bins: Column, filled: Column) -> Column:
     return F.coalesce(*asked, F.array_min(rest))
 
 
+def _packed(dense: Column) -> Column:
+    """The stored bits of all bins, eight bins to a number."""
+    empty = F.lit(0).cast("long")
+    return F.transform(
+        F.sequence(F.lit(0), F.lit(BINS // _LANES - 1)),
+        lambda i: F.aggregate(F.slice(dense, i * _LANES + 1, F.lit(_LANES)), empty, lambda x, y: F.shiftleft(x, BITS).bitwiseOR(y)),
+    )
+
+
 def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     """``df`` with the packed fingerprint of the column ``text`` as ``name``, an array of longs."""
-    words, bins, filled, dense = (F.col(f"{name}_{part}") for part in ("words", "bins", "filled", "dense"))
+    words, ordered, bins, filled = (F.col(f"{name}_{part}") for part in ("words", "ordered", "bins", "filled"))
     # Places past the end are null and do not count in a hash.
     shingles = F.transform(F.slice(words, 1, F.greatest(F.size(words) - (WIDTH - 1), F.lit(1))), lambda word, i: F.xxhash64(word, *(F.get(words, i + k) for k in range(1, WIDTH))))
     marks = F.transform(F.sequence(F.lit(-BINS // 2), F.lit(BINS // 2 - 1)), lambda i: F.shiftleft(i.cast("long"), 56).bitwiseOR(F.lit(_REST)))
-    ordered = F.col(f"{name}_ordered")
+    dense = F.transform(bins, lambda value, i: F.when(_filled(value), value).otherwise(_donor(i, bins, filled)).bitwiseAND(F.lit(2**BITS - 1)))
     steps = {
         "words": F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(r"[^ \t-\r]+"), F.lit(0)),
         "ordered": F.sort_array(F.concat(shingles, marks)),
         "bins": F.filter(ordered, lambda value, i: (i == 0) | (_bin(value) != _bin(F.get(ordered, i - 1)))),
         "filled": F.filter(bins, _filled),
-        "dense": F.transform(bins, lambda value, i: F.when(_filled(value), value).otherwise(_donor(i, bins, filled)).bitwiseAND(F.lit(2**BITS - 1))),
     }
     out = df
     for part, column in steps.items():
         out = out.withColumn(f"{name}_{part}", column)
-    packed = F.transform(F.sequence(F.lit(0), F.lit(BINS // _LANES - 1)), lambda i: F.aggregate(F.slice(dense, i * _LANES + 1, F.lit(_LANES)), F.lit(0).cast("long"), lambda x, y: F.shiftleft(x, BITS).bitwiseOR(y)))
+    # As the only element of an array, the filled-up bins are computed once and not for every number.
+    packed = F.get(F.transform(F.array(dense), _packed), F.lit(0))
     out = out.withColumn(name, F.when(F.size(words) > 0, packed).otherwise(F.array().cast("array<long>")))
     return out.drop(*(f"{name}_{part}" for part in steps))
 
