@@ -1,7 +1,7 @@
 """Byte-level BPE token ids for whole columns of texts.
 
-A vocabulary file in the ``tokenizers`` JSON format is read as it is.  Strings of special
-tokens inside a text are ordinary text.
+A vocabulary file in the ``tokenizers`` JSON format is read as it is.  Its added tokens keep
+their own ids wherever their strings stand in a text.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 import functools
 import json
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -45,17 +46,20 @@ def encoder(path: str) -> tiktoken.Encoding:
     """The encoder of a vocabulary file; one per process."""
     with open(path, encoding="utf-8") as file:
         content = json.load(file)
-    special = {t["content"] for t in content.get("added_tokens", [])}
+    special = {t["content"]: t["id"] for t in content.get("added_tokens", [])}
     letters = _byte_letters()
     ranks = {bytes(letters[c] for c in word): i for word, i in content["model"]["vocab"].items() if word not in special}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 @functools.cache
 def _token_bytes(path: str) -> np.ndarray:
     """Bytes per token of a vocabulary file."""
     known = encoder(path)
-    return np.fromiter((len(known.decode_single_token_bytes(i)) for i in range(known.n_vocab)), np.int64, known.n_vocab)
+    sizes = np.zeros(known.n_vocab, np.int64)
+    for word in known.token_byte_values():
+        sizes[known.encode_single_token(word)] = len(word)
+    return sizes
 
 
 def token_ids(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
@@ -64,11 +68,13 @@ def token_ids(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     A token never reaches back over a single blank between two words, so texts are cut there
     and each distinct word is encoded once, all in one call; the tokens' byte lengths tell
     where a word ends.  A text with white space at an end or beside a blank is
-    encoded whole.
+    encoded whole, as is one that holds an added token.
     """
-    encode = encoder(path).encode_ordinary
+    known = encoder(path)
+    encode = known.encode_ordinary
     texts = pc.fill_null(texts, "")
-    whole = pc.match_substring_regex(texts, f"^{_BLANK}|{_BLANK}$|{_BLANK} | {_BLANK}").to_numpy(zero_copy_only=False)
+    added = "".join(f"|{re.escape(token)}" for token in sorted(known.special_tokens_set))
+    whole = pc.match_substring_regex(texts, f"^{_BLANK}|{_BLANK}$|{_BLANK} | {_BLANK}{added}").to_numpy(zero_copy_only=False)
     lists = pc.split_pattern(pc.if_else(pa.array(whole), "", texts), " ")
     coded = lists.flatten().dictionary_encode()
     counts = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
@@ -80,7 +86,7 @@ def token_ids(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     sizes = [np.diff(np.searchsorted(np.cumsum(_token_bytes(path)[ids[0]]), ends, side="right"), prepend=0)]
     # The first word of a text has no blank before it.
     first = tb.starts_of(counts)[:-1]
-    alone = [encode(texts[row].as_py() if whole[row] else words[code[at]].as_py()) for row, at in enumerate(first)]
+    alone = [known.encode(texts[row].as_py(), allowed_special="all") if whole[row] else encode(words[code[at]].as_py()) for row, at in enumerate(first)]
     code[first] = len(words) + np.arange(len(first))
     sizes = np.concatenate([*sizes, np.fromiter(map(len, alone), np.int64, len(alone))]).astype(np.int64)
     flat = np.concatenate([*ids, *(np.array(found, np.uint32) for found in alone)])

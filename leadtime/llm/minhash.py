@@ -106,7 +106,11 @@ def confirmed_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> li
     comparison covers all pairs of that document, so those inside the largest linked part
     can be left out without losing a connection.
     """
+    full = np.fromiter((len(s) > 0 for s in sets), bool, len(sets))
+    ids, sets = np.asarray(ids)[full], [s for s in sets if len(s)]
     n = len(ids)
+    if not n:
+        return []
     sizes = np.fromiter(map(len, sets), np.int64, n)
     flat = np.concatenate(sets)
     order = np.argsort(flat, kind="stable")
@@ -180,9 +184,20 @@ def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
 def distinct_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
     """The input without all but one document of each class, with all its columns.
 
-    The document with the least id stays, once if its row is repeated.
+    The document with the least id stays, once if its row is repeated.  Of documents without
+    an id, one of each text stays.
     """
     scratch = Scratch(docs.sparkSession, "distinct-documents")
-    classes = near_duplicate_classes(docs, scratch, percent)
-    dropped = scratch.keep(classes.where("doc_id <> component_id").select(F.col("doc_id").alias("_dropped")).distinct(), "dropped")
-    return docs.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    classes = scratch.keep(near_duplicate_classes(docs, scratch, percent).select(F.col("doc_id").alias("id"), "component_id"), "classes")
+    dropped = scratch.keep(classes.where("id <> component_id").select("id").distinct(), "dropped")
+    repeated = classes.where("id = component_id").groupBy("id").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("id")
+    repeated = scratch.keep(repeated, "repeated")
+
+    # The input's columns stay inside ``row``, so none of them can clash with the ids.
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"))
+    kept = rows.where("id is not null").join(dropped, "id", "left_anti")
+    single = kept.join(repeated, "id", "left_anti").select("row")
+    again = kept.join(repeated, "id", "left_semi").withColumn("same", F.col("id").cast("string"))
+    nameless = rows.where("id is null").withColumn("same", F.concat(F.lit("text "), F.sha2(F.col("row.text").cast("string").cast("binary"), 256)))
+    once = again.unionByName(nameless).groupBy("same").agg(F.first("row").alias("row")).select("row")
+    return single.union(once).select("row.*")

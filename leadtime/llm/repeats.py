@@ -162,6 +162,8 @@ def repeated_positions(chunks: DataFrame, keyed, buckets: int, width: int = 8) -
     def send(batches):
         for row in _rows(batches):
             dealt = Dealt(keyed(row)[2], buckets)
+            if not len(dealt.keys):
+                continue
             kept = dealt.keys.view(np.uint8).reshape(-1, 8)[:, 8 - width :]
             at = np.flatnonzero(np.diff(dealt.bucket, prepend=-1))
             ends = np.append(at[1:], len(kept))
@@ -307,20 +309,23 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     What is cut depends on the text alone, so rows are matched by their text's checksum.
     """
     scratch = Scratch(docs.sparkSession, "without-repeats")
-    spans = repeated_spans(docs).where("n_removed > 0").groupBy("text_key").agg(F.first("spans").alias("_spans"))
-    spans = scratch.keep(spans.withColumnRenamed("text_key", "_text_key"), "spans")
+    spans = repeated_spans(docs).where("n_removed > 0").groupBy("text_key").agg(F.first("spans").alias("spans"))
+    spans = scratch.keep(spans, "spans")
 
     @F.arrow_udf("string")
     def cut(texts: pa.Array, gone: pa.Array) -> pa.Array:
         return _cut(texts, gone)
 
+    # The input's columns stay inside ``row``, so none of them can clash with the spans.
     text = F.col("text").cast("string")
-    joined = docs.join(spans, F.sha2(text.cast("binary"), 256) == F.col("_text_key"), "left")
-    out = joined.withColumn("text", F.when(F.col("_spans").isNull(), text).otherwise(cut(text, F.col("_spans"))))
+    rows = docs.select(F.struct("*").alias("row"), text.alias("text"), F.sha2(text.cast("binary"), 256).alias("text_key"))
+    joined = rows.join(spans, "text_key", "left")
+    joined = joined.withColumn("text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(cut("text", "spans")))
+    row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
-        out = out.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(kind))
-    return out.select(*docs.columns)
+        row = row.withField("n_chars", F.when(F.col("spans").isNull(), F.col("row.n_chars")).otherwise(F.length("text")).cast(kind))
+    return joined.select(row.alias("row")).select("row.*")
 
 
 def document_repeats(spark: SparkSession, source: str) -> DataFrame:

@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from leadtime.session import new_run_folder
 
 
+# A writing task holds a whole row group; rows of long texts would make it large.
+ROW_GROUP_BYTES = 32 << 20
+
+
 class Scratch:
     """A fresh folder for one run; stored tables outlive lost executors and cut the lineage."""
 
@@ -18,7 +22,7 @@ class Scratch:
     def keep(self, df: DataFrame, name: str) -> DataFrame:
         """``df`` written under ``name`` and read back."""
         path = f"{self.folder}/{name}"
-        df.write.option("compression", "zstd").parquet(path)
+        df.write.option("compression", "zstd").option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
         self.made.add(path)
         return self.spark.read.schema(df.schema).parquet(path)
 

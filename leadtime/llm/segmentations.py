@@ -189,40 +189,63 @@ class Lattice:
         order = np.argsort(owner, kind="stable")
         return np.bincount(owner, minlength=len(words)), np.concatenate(pieces)[order] if pieces else owner, np.minimum(total, 0)
 
-
-    def _steps(self, at: int, banned: list[tuple[int, ...]]) -> list[tuple[float, int, int, list, float]]:
-        """The ways on from a position: chance without the banned tails, piece, next position, tails left and score."""
-        tails: dict[int, list] = {}
-        for tail in banned:
-            tails.setdefault(tail[0], []).append(tail[1:])
+    def _ways(self, at: int) -> list[tuple[float, int, int, float]]:
+        """The pieces that can follow at a position: chance, piece, next position and score."""
         out = []
         for length in np.flatnonzero(self.piece[at] >= 0):
             piece, after = int(self.piece[at, length]), int(at + length + 1)
             chance = math.exp(self.known.scores[piece] + self.rest[after] - self.rest[at])
             number = int(self._spelt(self.codes[at].astype(np.int64))) if piece == self.known.size else piece
-            left = tails.get(number, [])
-            out.append((chance * self.open_chance(after, left), number, after, left, self.known.scores[piece]))
+            out.append((chance, number, after, self.known.scores[piece]))
         return out
 
+    def _around(self, at: int, banned: list[tuple[int, ...]]) -> tuple[list[dict[int, int]], list[float]]:
+        """The banned segmentations as a tree of pieces, and the chance to leave it from each of its nodes.
+
+        The first node is the position ``at``; children are listed by piece.  The chances add
+        up from the ends of the paths, so a word may be of any length.
+        """
+        nodes, children, chances, above = [(at, 0, range(len(banned)))], [{}], [], [(0, 0.0)]
+        for number, (place, depth, paths) in enumerate(nodes):
+            on: dict[int, list[int]] = {}
+            for path in () if self.over[place] else paths:
+                on.setdefault(banned[path][depth], []).append(path)
+            free = 0.0
+            for chance, piece, after, _ in self._ways(place) if on else ():
+                if piece in on:
+                    children[number][piece] = len(nodes)
+                    nodes.append((after, depth + 1, on[piece]))
+                    children.append({})
+                    above.append((number, chance))
+                else:
+                    free += chance
+            chances.append(free)
+        for number in range(len(nodes) - 1, 0, -1):
+            parent, chance = above[number]
+            chances[parent] += chance * chances[number]
+        return children, chances
+
     def open_chance(self, at: int, banned: list[tuple[int, ...]]) -> float:
         """The chance that a segmentation from this position is none of the banned ones."""
-        if not banned:
-            return 1.0
-        return 0.0 if self.over[at] else math.fsum(step[0] for step in self._steps(at, banned))
+        return self._around(at, banned)[1][0] if banned else 1.0
 
     def draw_other(self, word: int, banned: list[tuple[int, ...]], uniform) -> tuple[tuple[int, ...], float]:
         """A segmentation of a word that is none of the banned ones, and its log probability."""
         at, path, total = int(self.first[word]), [], -self.rest[self.first[word]]
+        children, chances = self._around(at, banned)
+        node: int | None = 0
         while not self.over[at]:
-            steps = self._steps(at, banned)
-            mark = next(uniform) * math.fsum(step[0] for step in steps)
-            for chance, number, after, left, score in (step for step in steps if step[0] > 0):
+            below = children[node] if node is not None else {}
+            ways = [(chance * chances[below[piece]] if piece in below else chance, piece, after, score) for chance, piece, after, score in self._ways(at)]
+            mark = next(uniform) * math.fsum(way[0] for way in ways)
+            for chance, piece, after, score in (way for way in ways if way[0] > 0):
                 mark -= chance
-                chosen = number, after, left, score
+                chosen = piece, after, score
                 if mark < 0:
                     break
-            number, at, banned, score = chosen
-            path.append(number)
+            piece, at, score = chosen
+            node = below.get(piece)
+            path.append(piece)
             total += score
         return tuple(path), min(float(total), 0.0)
 

@@ -161,10 +161,39 @@ def test_repeated_strings_equal_brute_force(docs, texts):
     assert cut.agg(F.sum(F.octet_length("text"))).first()[0] == sum(n - m for (_, n, m, _, _), c in expected.items() for _ in range(c))
 
 
+def test_texts_without_repeats(spark):
+    rng = random.Random(11)
+    long = [(i, "".join(rng.choices("abcdef ", k=900))) for i in range(4)]
+    for rows in (long, [(1, "short")], [*long, (9, long[0][1]), (10, "short")]):
+        for row in repeats.repeated_spans(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect():
+            assert row.n_removed == (900 if len(rows) == 6 and row.doc_id in (0, 9) else 0)
+
+
+def test_one_chunk_with_repeats_beside_others_without(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "CHUNK_BYTES", 1000)
+    rng = random.Random(12)
+    rows = [(i, "".join(rng.choices("abcdef ", k=900))) for i in range(6)]
+    found = repeats.repeated_spans(spark.createDataFrame([*rows, (7, rows[2][1])], "doc_id long, text string").coalesce(1)).collect()
+    assert {r.doc_id: r.n_removed for r in found} == {i: 900 if i in (2, 7) else 0 for i in (*range(6), 7)}
+
+
+def test_one_of_a_repeated_row_survives(spark):
+    rng = random.Random(13)
+    text = " ".join("".join(rng.choices("abcdef", k=5)) for _ in range(90))
+    rows = [(1, text), (1, text), (2, text), (3, "other words here"), (None, "no id " + text[:300]), (None, "no id " + text[:300]), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for name in ("_dropped", "_spans", "text_key", "id", "row", "spans"):
+        docs = docs.withColumn(name, F.lit(1))
+    kept = minhash.distinct_documents(docs)
+    assert kept.columns == docs.columns
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter({rows[0]: 1, rows[3]: 1, rows[4]: 1, rows[6]: 1})
+    cut = repeats.without_repeats(kept.where("doc_id is not null"))
+    assert cut.columns == docs.columns and Counter((r.doc_id, r.text) for r in cut.collect()) == Counter([rows[0], rows[3]])
+
+
 def test_token_ids_equal_the_tokenizer(texts):
     reference = Tokenizer.from_file(bpe.default_vocabulary())
-    reference.encode_special_tokens = True
-    odd = ["", "a ", "a  b", "a\n \nb", "x\x85 \x85y", "\r\n c", "it's  we'll", "a　 b"]
+    odd = ["", "a ", "a  b", "a\n \nb", "x\x85 \x85y", "\r\n c", "it's  we'll", "a　 b", "x<|endoftext|>y", "<|endoftext|>", "a <|endoftext|> b<|endoftext|>"]
     column = [*(t for _, t in texts), *odd]
     offsets, ids = bpe.token_ids(pa.array(column), bpe.default_vocabulary())
     for text, a, b in zip(column, offsets[:-1], offsets[1:], strict=True):
@@ -260,6 +289,15 @@ def test_segmentations_round_trip_and_differ(docs, texts):
     assert len({(r.doc_id, tuple(r.ids)) for r in found}) == len(found)
 
 
+def test_segmentations_of_words_of_any_length(spark):
+    rng = random.Random(14)
+    known = segmentations.vocabulary(segmentations.default_model())
+    texts = ["".join(rng.choices("abcdefgh\n", k=n)) for n in (1000, 100_000)]
+    found = segmentations.segmentations(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), samples=3).collect()
+    assert len({(r.doc_id, tuple(r.ids)) for r in found}) == 6
+    assert all(segmentations.decode(r.ids, known) == texts[r.doc_id] for r in found)
+
+
 def test_segmentations_are_drawn_without_replacement(spark):
     rows = spark.range(8000).select(F.col("id").alias("doc_id"), F.lit("abc").alias("text"))
     found = segmentations.segmentations(rows, samples=2).collect()
