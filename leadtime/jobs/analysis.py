@@ -3,33 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from leadtime import schema as S
-from leadtime.functions.timegrid import DAY, FINE_WIDTH
+from leadtime.functions.timegrid import DAY, FINE_WIDTH, utc_day
 from leadtime.jobs import defaults as D
 from leadtime.operators.timeline import filter_time_range
-from leadtime.plans import estimates, history, quality, readings, verification
+from leadtime.plans import combined, estimates, history, quality, readings, reliability, verification
+from leadtime.session import source_folder
+from leadtime.sources.published import publish
 from leadtime.sources.tables import read_forecasts, read_observations, read_requests
 
 
 def freshest_series_history(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
     """The whole history as one freshest 15-minute series per station and model.
 
-    The series is written as a table partitioned by model and UTC day of the label (one
-    commit replaces the previous content) and returned as read back.
+    The series is published as a table partitioned by model and UTC day of the label, which
+    replaces the previous one as a whole, and returned as read back.
     """
-    from leadtime.functions.timegrid import utc_day
-    from leadtime.plans.backfill import SERIES_SCHEMA
-    from leadtime.plans.loading import replace_table
-    from leadtime.session import source_folder
-    from leadtime.sources.parts import PartTable
-
     series = history.freshest_series(read_forecasts(spark, source)).withColumn("day", utc_day("predictedTime"))
-    table = PartTable(spark, out or source_folder(spark, "freshest_series", source))
-    stored = T.StructType([*SERIES_SCHEMA.fields, T.StructField("day", T.DateType())])
-    replace_table(table, series, stored, ("model_name", "day"))
-    return table.read(SERIES_SCHEMA)
+    return publish(series, out or source_folder(spark, "freshest_series", source), ["model_name", "day"]).drop("day")
 
 
 def day_ahead_series_history(spark: SparkSession, source: str) -> DataFrame:
@@ -210,3 +202,23 @@ def station_climate_clusters(spark: SparkSession, source: str, k: int = 4) -> Da
     from leadtime.plans import learning
 
     return learning.climate_clusters(read_observations(spark, source), k)[1]
+
+
+def best_known_weather_series(spark: SparkSession, source: str, model: str = S.DEFAULT_MODEL) -> DataFrame:
+    """One 15-minute series per station: readings where there are any, the freshest forecast elsewhere."""
+    return combined.best_known_series(read_observations(spark, source), read_forecasts(spark, source), model)
+
+
+def corrected_forecast_next_day(spark: SparkSession, source: str, as_of: int = D.AS_OF, model: str = S.DEFAULT_MODEL) -> DataFrame:
+    """The next-day forecast with its temperature corrected by what past forecasts got wrong."""
+    return combined.corrected_next_day(read_forecasts(spark, source), read_observations(spark, source), as_of, model)
+
+
+def station_series_completeness(spark: SparkSession, source: str) -> DataFrame:
+    """Share of 10-minute reading slots filled per station and day, and each station's reliability rank."""
+    return reliability.series_completeness(read_observations(spark, source))
+
+
+def observation_daily_summary(spark: SparkSession, source: str) -> DataFrame:
+    """Daily weather summary of every station from its readings."""
+    return reliability.daily_summary(read_observations(spark, source))

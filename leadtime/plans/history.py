@@ -93,17 +93,7 @@ def this_time_tomorrow_replay(forecasts: DataFrame, first: int, last: int, model
         "as_of", (F.lit(first) + F.col("k") * F.lit(step)).cast("bigint")
     )
     buckets = freshest_per_bucket(fanned, ["as_of", "station_id"])
-    target = F.col("as_of") + F.lit(DAY)
-    hour_start = floor_to(target, HOUR)
-    lab = F.col("label")
-    in_hour = (lab >= hour_start) & (lab < hour_start + F.lit(HOUR))
-    order = [
-        in_hour.desc(),
-        F.when(in_hour, F.abs(lab - target)).otherwise(-lab).asc(),
-        F.col("prediction_offset").asc_nulls_last(),
-        lab.asc(),
-    ]
-    chosen = first_per_group(buckets, ["as_of", "station_id"], order)
+    chosen = first_per_group(buckets, ["as_of", "station_id"], serving.tomorrow_order(F.col("as_of") + DAY))
     return S.project_forecast(chosen, ["as_of", "station_id"])
 
 

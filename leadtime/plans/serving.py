@@ -15,12 +15,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadtime import schema as S
 from leadtime.functions import params as P
-from leadtime.functions.timegrid import DAY, FINE_WIDTH, HOUR, bucket_label, horizon_width, utc_date
+from leadtime.functions.timegrid import DAY, FINE_WIDTH, HOUR, bucket_label, floor_to, horizon_width, utc_date
 from leadtime.operators.ranking import first_per_group, freshest_per_bucket, one_per_row_id
 from leadtime.operators.timeline import filter_model, filter_relative_window
 
@@ -127,6 +127,18 @@ def around_now(forecasts: DataFrame, as_of: int, model: str = S.DEFAULT_MODEL, l
     )
 
 
+def tomorrow_order(target: Column) -> list[Column]:
+    """Labels in the target's clock hour first, nearest to it; then the latest label."""
+    label, hour_start = F.col("label"), floor_to(target, HOUR)
+    in_hour = (label >= hour_start) & (label < hour_start + HOUR)
+    return [
+        in_hour.desc(),
+        F.when(in_hour, F.abs(label - target)).otherwise(-label).asc(),
+        F.col("prediction_offset").asc_nulls_last(),
+        label.asc(),
+    ]
+
+
 def this_time_tomorrow(forecasts: DataFrame, as_of: int, model: str = S.DEFAULT_MODEL,
                        keys: Sequence[str] = KEYS) -> DataFrame:
     """The one bucket per station closest to ``as_of + 24 h``.
@@ -136,22 +148,13 @@ def this_time_tomorrow(forecasts: DataFrame, as_of: int, model: str = S.DEFAULT_
     lower lead, then the lower label; a station with none there gets its latest label.
     """
     target = as_of + DAY
-    hour_start = target - target % HOUR
     buckets = freshest_per_bucket(
         candidates(forecasts, model, as_of, target, closed=True, keys=keys).withColumn(
             "label", bucket_label("predicted_time", FINE_WIDTH)
         ),
         keys,
     )
-    label = F.col("label")
-    in_hour = (label >= F.lit(hour_start)) & (label < F.lit(hour_start + HOUR))
-    order = [
-        in_hour.desc(),
-        F.when(in_hour, F.abs(label - F.lit(target))).otherwise(-label).asc(),
-        F.col("prediction_offset").asc_nulls_last(),
-        label.asc(),
-    ]
-    return S.project_forecast(first_per_group(buckets, keys, order), keys)
+    return S.project_forecast(first_per_group(buckets, keys, tomorrow_order(F.lit(target))), keys)
 
 
 def bucket_labels(forecasts: DataFrame, as_of: int) -> DataFrame:

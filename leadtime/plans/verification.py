@@ -13,7 +13,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from leadtime.functions.timegrid import FINE_WIDTH, bucket_label
 from leadtime.operators.nearest import nearest_within
@@ -127,47 +126,58 @@ def tomorrow_verification(replay: DataFrame, observations: DataFrame) -> DataFra
                         "observed_temperature", "error")
 
 
-RECURSIVE_SCHEMA = T.StructType([
-    T.StructField("station_id", T.LongType()),
-    T.StructField("model_name", T.StringType()),
-    T.StructField("pairs", T.LongType()),
-    T.StructField("final_bias", T.DoubleType()),
-    T.StructField("raw_mae", T.DoubleType()),
-    T.StructField("corrected_mae", T.DoubleType()),
-])
-
-
-def _recursive_bias(gain: float):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("predictedTime", kind="stable")
-        errors = pdf["error"].to_numpy(dtype=float)
-        residuals = np.empty_like(errors)
-        bias = 0.0
-        for i, e in enumerate(errors):
-            residuals[i] = e - bias
-            bias += gain * residuals[i]
-        return pd.DataFrame({
-            "station_id": [pdf["station_id"].iloc[0]],
-            "model_name": [pdf["model_name"].iloc[0]],
-            "pairs": [len(errors)],
-            "final_bias": [bias],
-            "raw_mae": [float(np.abs(errors).mean())],
-            "corrected_mae": [float(np.abs(residuals).mean())],
-        })
-
-    return run
-
-
-def recursive_bias(pairs: DataFrame, gain: float = 0.1) -> DataFrame:
+# Seconds of a series that one task steps through at a time.
+RECURSION_BLOCK = 30 * 86400
+_SERIES = ["station_id", "model_name"]
+
+
+def _residuals(errors: np.ndarray, bias: float, gain: float) -> tuple[np.ndarray, float]:
+    """What is left of each error after taking off the bias known before it, and the last bias."""
+    left = np.empty(len(errors))
+    for i, error in enumerate(errors.tolist()):
+        left[i] = error - bias
+        bias += gain * left[i]
+    return left, bias
+
+
+def recursive_bias(pairs: DataFrame, gain: float = 0.1, block_seconds: int = RECURSION_BLOCK) -> DataFrame:
     """Running bias per station and model, updated bucket by bucket in time order.
 
     For each pair in ascending ``predictedTime``: ``residual = error - b``, then
-    ``b += gain * residual``, starting from 0.  The recurrence is sequential, so each
-    series runs as one pandas group; a group holds one pair per 15-minute bucket of one
-    station and model, so its size is bounded by the length of the history.
+    ``b += gain * residual``, starting from 0.  Over a block of time the last bias is a
+    straight line of the bias before it, so blocks are first summed up on their own, their
+    lines are chained per series, and each block then runs from its true start.  A task
+    holds one block, however long the history is.
     """
-    cols = pairs.select("station_id", "model_name", "predictedTime", "error")
-    return cols.groupBy("station_id", "model_name").applyInPandas(_recursive_bias(gain), RECURSIVE_SCHEMA)
+    rows = pairs.select(*_SERIES, F.floor(F.col("predictedTime") / block_seconds).alias("block"), "predictedTime", "error")
+    schema = "station_id long, model_name string, block long"
+
+    def line(part: pd.DataFrame) -> pd.DataFrame:
+        errors = part.sort_values("predictedTime", kind="stable")["error"].to_numpy(float)
+        return part[[*_SERIES, "block"]].head(1).assign(shrink=(1 - gain) ** len(errors), shift=_residuals(errors, 0.0, gain)[1])
+
+    lines = rows.groupBy(*_SERIES, "block").applyInPandas(line, f"{schema}, shrink double, shift double")
+    chained = F.aggregate(
+        F.array_sort(F.collect_list(F.struct("block", "shrink", "shift"))),
+        F.struct(F.lit(0.0).alias("bias"), F.array().cast("array<struct<block:bigint,start:double>>").alias("starts")),
+        lambda known, step: F.struct(
+            (known.bias * step.shrink + step.shift).alias("bias"),
+            F.concat(known.starts, F.array(F.struct(step.block.alias("block"), known.bias.alias("start")))).alias("starts"),
+        ),
+    )
+    series = lines.groupBy(*_SERIES).agg(chained.alias("known"))
+    starts = series.select(*_SERIES, F.inline("known.starts"))
+
+    def run(part: pd.DataFrame) -> pd.DataFrame:
+        errors = part.sort_values("predictedTime", kind="stable")["error"].to_numpy(float)
+        left, _ = _residuals(errors, float(part["start"].iloc[0]), gain)
+        return part[_SERIES].head(1).assign(pairs=len(errors), raw=np.abs(errors).sum(), corrected=np.abs(left).sum())
+
+    sums = rows.join(starts, [*_SERIES, "block"]).groupBy(*_SERIES, "block").applyInPandas(run, "station_id long, model_name string, pairs long, raw double, corrected double")
+    totals = sums.groupBy(*_SERIES).agg(*(F.sum(c).alias(c) for c in ("pairs", "raw", "corrected")))
+    return totals.join(series, _SERIES).select(
+        *_SERIES, "pairs", F.col("known.bias").alias("final_bias"), (F.col("raw") / F.col("pairs")).alias("raw_mae"), (F.col("corrected") / F.col("pairs")).alias("corrected_mae")
+    )
 
 
 def lead_band(offset) -> Column:
@@ -176,24 +186,32 @@ def lead_band(offset) -> Column:
         .otherwise(3).cast("int")
 
 
-def bias_correction_model(pairs: DataFrame) -> DataFrame:
-    """Least-squares line ``observed ~ a + b * forecast`` per model and lead band.
+def fitted_lines(pairs: DataFrame) -> DataFrame:
+    """Least-squares line ``observed ~ intercept + slope * forecast`` per model and lead band.
 
-    Fitted from centred moments (``covar_pop`` / ``var_pop``), which Spark aggregates
-    with partial aggregation in one pass; null when the band's forecasts are all equal.
-    The errors after correction need the fitted line, so the few fitted rows (two models
-    by four bands) are broadcast back to the pairs.
+    Fitted from centred moments, which Spark aggregates partially in one pass; null when the
+    band's forecasts are all equal.
     """
-    banded = pairs.withColumn("lead_band", lead_band("prediction_offset"))
     f, o = F.col("forecast_temperature"), F.col("observed_temperature")
-    fit = banded.groupBy("model_name", "lead_band").agg(
+    fit = pairs.groupBy("model_name", lead_band("prediction_offset").alias("lead_band")).agg(
         F.count(F.lit(1)).alias("pairs"),
         F.avg(f).alias("__mf"), F.avg(o).alias("__mo"),
         F.var_pop(f).alias("__vf"), F.covar_pop(f, o).alias("__cfo"),
         F.avg(F.abs(f - o)).alias("mae_before"),
     )
     slope = F.when(F.col("__vf") > 0, F.col("__cfo") / F.col("__vf"))
-    fit = fit.withColumn("slope", slope).withColumn("intercept", F.col("__mo") - F.col("slope") * F.col("__mf"))
+    return fit.withColumn("slope", slope).withColumn("intercept", F.col("__mo") - F.col("slope") * F.col("__mf"))
+
+
+def bias_correction_model(pairs: DataFrame) -> DataFrame:
+    """The fitted line per model and lead band, with the errors before and after correction.
+
+    The errors after correction need the fitted line, so the few fitted rows (two models
+    by four bands) are broadcast back to the pairs.
+    """
+    banded = pairs.withColumn("lead_band", lead_band("prediction_offset"))
+    f, o = F.col("forecast_temperature"), F.col("observed_temperature")
+    fit = fitted_lines(pairs)
     coef = fit.select("model_name", "lead_band", "intercept", "slope")
     after = (
         banded.join(F.broadcast(coef), ["model_name", "lead_band"])

@@ -55,6 +55,11 @@ def normalise(rows, digits: int = 6) -> list[tuple]:
     return [tuple(_norm(v, digits) for v in r) for r in rows]
 
 
+def _close(x, y, digits: int) -> bool:
+    """Equal, or rounded to neighbouring values because they lie on either side of a half."""
+    return x == y or isinstance(x, float) and isinstance(y, float) and abs(x - y) < 1.5 * 10**-digits
+
+
 def key(r):
     return tuple((0, "") if v is None else (1, str(v)) for v in r)
 
@@ -68,4 +73,4 @@ def assert_same(spark_df, expected: Result, ordered: bool = False, digits: int =
         got, want = sorted(got, key=key), sorted(want, key=key)
     assert len(got) == len(want), (len(got), len(want))
     for i, (a, b) in enumerate(zip(got, want)):
-        assert a == b, (i, a, b)
+        assert all(_close(x, y, digits) for x, y in zip(a, b)), (i, a, b)

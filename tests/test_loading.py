@@ -166,13 +166,11 @@ def test_validate_and_series_jobs_write_their_tables(spark, small, scratch_dir):
 
     got = calls.validate_requests(spark, small, out=f"{scratch_dir}/v")
     assert_same(got, duck(small, R.VALIDATED_REQUESTS_SQL))
-    table = parts.PartTable(spark, f"{scratch_dir}/v")
-    assert table.keys() == {"valid", "quarantine"}
-    assert table.read(got.schema, ["quarantine"]).where("error IS NULL").count() == 0
+    assert {p.name for p in Path(scratch_dir, "v/version-00000001").iterdir() if p.is_dir()} == {"valid=true", "valid=false"}
     series = analysis.freshest_series_history(spark, small, out=f"{scratch_dir}/s")
     assert_same(series, duck(small, history.FRESHEST_SERIES_SQL))
-    keys = parts.PartTable(spark, f"{scratch_dir}/s").keys()
-    assert keys and all(k.split("_")[0] in ("DMI", "VIA") for k in keys)
+    day = Path(scratch_dir, "s/version-00000001/model_name=DMI/day=2025-04-01")
+    assert day.is_dir() and len(list(day.glob("part-*"))) == 1
     again = analysis.freshest_series_history(spark, small, out=f"{scratch_dir}/s")
     assert_same(again, duck(small, history.FRESHEST_SERIES_SQL))
 

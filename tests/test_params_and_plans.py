@@ -73,7 +73,7 @@ def test_request_join_is_an_equi_join_on_slots(spark, small):
     assert tree.count("BroadcastNestedLoopJoin") == 1
     equi = [n for n in ("SortMergeJoin", "BroadcastHashJoin", "ShuffledHashJoin") if n in tree]
     assert equi
-    assert re.search(r"Left keys \[3\]: \[station_id#\d+L, model_name#\d+, __slot#\d+L\]", text)
+    assert re.search(r"Left keys \[4\]: \[station_id#\d+L, model_name#\d+, level#\d+, __slot#\d+L\]", text)
 
 
 def test_observation_range_prunes_columns(spark, small):
