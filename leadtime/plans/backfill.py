@@ -1,18 +1,14 @@
 """Rebuilding the freshest 15-minute series of the whole history, a few UTC days per job.
 
-Each UTC day of labels is one part of a ``PartTable``.  A label belongs to its own day
-even when some of its rows lie across midnight, so a day reads the rows up to half a
-bucket on either side.  Days are processed in ascending order, ``days_per_job`` at a
-time; a group of days is committed together once written, so a stopped backfill
-resumes at the first day not yet committed and the result never depends on how many
-runs it took.  A part's key names its day and a digest of the day's forecasts: days whose
-forecasts have changed since are rebuilt, and days that have none left are taken out.
+The calendar is cut into spans of ``days_per_job`` UTC days, and each span is one batch of
+the output.  A label belongs to its own day even when some of its rows lie across midnight,
+so a span reads the rows up to half a bucket on either side.  A batch's name tells its span
+and a digest of the span's forecasts: a stopped backfill resumes at the first span that is
+not complete, and a span whose forecasts have changed since is rebuilt.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,8 +17,7 @@ from leadtime import schema as S
 from leadtime.functions.timegrid import DAY, FINE_WIDTH, utc_day
 from leadtime.operators.ranking import freshest_per_bucket
 from leadtime.plans import history
-from leadtime.plans.loading import written_counts
-from leadtime.sources.parts import PartTable
+from leadtime.sources.batches import Batches
 
 SERIES_SCHEMA = T.StructType([
     T.StructField("station_id", T.LongType()),
@@ -33,23 +28,21 @@ SERIES_SCHEMA = T.StructType([
 ])
 
 
-def label_days(forecasts: DataFrame) -> dict[dt.date, str]:
-    """Part keys by UTC day holding at least one label; one row per day, so bounded by the history's length."""
+def label_spans(forecasts: DataFrame, days: int) -> dict[int, str]:
+    """Batch names by span number, for spans that hold a label; one row per span."""
     digest = F.sum(F.xxhash64(*forecasts.columns).cast("decimal(38,0)"))
-    rows = history.labelled(forecasts).groupBy(utc_day("label").alias("d")).agg(F.count(F.lit(1)).alias("n"), digest.alias("digest"))
-    return {r["d"]: f"{r['d']}/{r['n']}/{r['digest']}" for r in rows.orderBy("d").collect()}
+    span = F.floor(F.col("label") / (days * DAY)).alias("span")
+    rows = history.labelled(forecasts).groupBy(span).agg(F.count(F.lit(1)).alias("n"), digest.alias("digest"))
+    return {r["span"]: f"{days}d-{r['span']}-{r['n']}-{r['digest']}" for r in rows.orderBy("span").collect()}
 
 
-def series_for_days(forecasts: DataFrame, days: list[dt.date]) -> DataFrame:
-    """Freshest series for labels dated one of the ascending ``days``, with a ``label_day`` column."""
-    epoch = dt.date(1970, 1, 1)
-    lo = (days[0] - epoch).days * DAY - FINE_WIDTH // 2
-    hi = ((days[-1] - epoch).days + 1) * DAY + FINE_WIDTH // 2
-    t = F.col("predicted_time")
-    rows = history.labelled(forecasts.where((t >= lo) & (t < hi)))
-    rows = rows.withColumn("label_day", utc_day("label")).where(F.col("label_day").isin(days))
-    best = freshest_per_bucket(rows, ["station_id", "model_name"])
-    return S.project_forecast(best, ["station_id", "model_name"]).withColumn("label_day", utc_day("predictedTime"))
+def span_series(forecasts: DataFrame, span: int, days: int) -> DataFrame:
+    """Freshest series of the labels in one span, with their UTC ``day``."""
+    lo, hi = span * days * DAY, (span + 1) * days * DAY
+    t, label = F.col("predicted_time"), F.col("label")
+    near = forecasts.where((t >= lo - FINE_WIDTH // 2) & (t < hi + FINE_WIDTH // 2))
+    best = freshest_per_bucket(history.labelled(near).where((label >= lo) & (label < hi)), ["station_id", "model_name"])
+    return S.project_forecast(best, ["station_id", "model_name"]).withColumn("day", utc_day("predictedTime"))
 
 
 def backfill_days(spark: SparkSession, forecasts: DataFrame, out: str, days_per_job: int = 7,
@@ -58,24 +51,9 @@ def backfill_days(spark: SparkSession, forecasts: DataFrame, out: str, days_per_
 
     ``stop_after`` ends the run after that many jobs, leaving the rest for a later run.
     """
-    table = PartTable(spark, out)
-    days = label_days(forecasts)
-    stored = table.keys()
-    outdated = stored - set(days.values())
-    gone = [k for k in outdated if k.split("/")[0] not in {str(d) for d in days}]
-    if gone:
-        table.commit({k: None for k in gone})
-    todo = [d for d, key in days.items() if key not in stored]
-    jobs = 0
-    for i in range(0, len(todo), days_per_job):
-        if stop_after is not None and jobs >= stop_after:
-            break
-        group = todo[i:i + days_per_job]
-        folder = table.new_folder()
-        series = series_for_days(forecasts, group).hint("rebalance", "label_day")
-        series.write.mode("errorifexists").partitionBy("label_day").parquet(folder)
-        counts = written_counts(spark, folder, "label_day")
-        replaced = {k: None for k in outdated if k.split("/")[0] in {str(d) for d in group}}
-        table.commit(replaced | {days[d]: (f"{folder}/label_day={d}", counts[str(d)]) for d in group})
-        jobs += 1
-    return table.read(SERIES_SCHEMA)
+    table = Batches(spark, out)
+    spans = label_spans(forecasts, days_per_job)
+    done = table.complete()
+    for span in [s for s, name in spans.items() if name not in done][:stop_after]:
+        table.write(span_series(forecasts, span, days_per_job), spans[span], ["day"])
+    return table.read(SERIES_SCHEMA, spans.values())

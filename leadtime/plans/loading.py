@@ -1,16 +1,16 @@
-"""Loading raw files into the clean tables, and merging later batches into them.
+"""Loading raw files into the clean tables, and adding later batches to them.
 
 The clean forecast table holds one row per distinct ``row_id`` with a station, a
 predicted time and a model spelled exactly ``DMI`` or ``VIA``; the clean observation
 table one row per distinct ``row_id`` with a station and a time.  Everything else about
 a row is kept as delivered (NaN, sentinels, odd leads, future-dated times).  Rows that
-fail a check go to a quarantine table with the reason.  Both tables are partitioned
-by the UTC day of the event time (forecasts also by model), so a late reading lands in
-its own day and a merge rewrites only the partitions it touches.
+fail a check go to a quarantine table with the reason.
 
-Tables are ``PartTable``s: each merge writes the touched partitions into fresh folders
-and commits them in one step, so a failed merge leaves the table unchanged and merging
-the same batch twice gives the same table.
+Rows never change under their ``row_id``: a re-delivery is an exact copy.  So each load adds
+one batch with the rows that are not there yet, and never rewrites older ones.  Clean tables
+are partitioned by the UTC day of the event time (forecasts also by model), the quarantine
+by reason and arrival day; a load compares ids only with the days it holds rows of.  Loading
+the same rows twice adds nothing, and a failed load leaves the tables unchanged.
 """
 
 from __future__ import annotations
@@ -22,11 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leadtime import schema as S
-from leadtime.functions.timegrid import utc_day
+from leadtime.functions.timegrid import epoch_seconds, utc_day
 from leadtime.operators.ranking import one_per_row_id
-from leadtime.sources.parts import PartTable
-
-PART = "__part"
+from leadtime.sources.batches import Batches
 
 
 @dataclass(frozen=True)
@@ -79,77 +77,17 @@ def split(raw: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
     return clean, rejected
 
 
-def _part_key(cols: tuple[str, ...]) -> Column:
-    return F.concat_ws("_", *[F.col(c).cast("string") for c in cols])
-
-
-def written_counts(spark: SparkSession, folder: str, column: str) -> dict[str, int]:
-    """Rows per value of the partition ``column`` of a folder just written (read as text, not inferred)."""
-    only_key = T.StructType([T.StructField(column, T.StringType())])
-    rows = spark.read.schema(only_key).parquet(folder).groupBy(column).agg(F.count(F.lit(1)).alias("n")).collect()
-    return {r[column]: r["n"] for r in rows}
-
-
-def _stage(table: PartTable, rows: DataFrame, schema: T.StructType, partition_by: tuple[str, ...]):
-    """Write rows into a fresh folder partitioned by their part key; returns it and rows per key."""
-    folder = table.new_folder()
-    (rows.withColumn(PART, _part_key(partition_by)).select(*[f.name for f in schema.fields], PART)
-     .hint("rebalance", PART).write.mode("errorifexists").partitionBy(PART).parquet(folder))
-    return folder, written_counts(table.spark, folder, PART)
-
-
-def replace_table(table: PartTable, rows: DataFrame, schema: T.StructType, partition_by: tuple[str, ...]) -> int:
-    """Make ``rows`` the whole content of ``table`` in one commit, partitioned by ``partition_by``.
+def add_new(table: Batches, rows: DataFrame, schema: T.StructType, partition_by: tuple[str, ...], day: str) -> None:
+    """Add the rows whose ``row_id`` the table does not hold yet, as one batch.
 
-    Keys that no longer have rows are removed in the same commit; earlier folders stay
-    on disk.
+    Only ids under the rows' own values of the partition column ``day`` are read; there are
+    as many values as days, whatever the number of rows.
     """
-    before = table.last_commit()
-    folder, counts = _stage(table, rows, schema, partition_by)
-    parts = {k: None for k in table.keys() if k not in counts}
-    parts.update({k: (f"{folder}/{PART}={k}", n) for k, n in counts.items()})
-    return table.commit(parts, expected_last=before)
-
-
-def merge_by_row_id(table: PartTable, batch: DataFrame, schema: T.StructType, partition_by: tuple[str, ...],
-                    ids_move: bool = True) -> int:
-    """Merge ``batch`` (one row per ``row_id``) into ``table``: new ids inserted, existing ids replaced.
-
-    The batch is computed once, into a staged folder partitioned like the table.  The
-    partitions it fills, plus (when ``ids_move``) those holding an older copy of one of
-    its ids, are the touched partitions: their remaining rows are rewritten into a second
-    folder, and one commit points each touched partition at its staged and rewritten
-    rows.  Untouched partitions are not read.  The lists of partition keys are collected
-    to the driver; they are bounded by the number of partitions, not by rows.  With
-    ``ids_move=False`` (rows never change under their ``row_id``, as for re-deliveries)
-    older copies can only sit in the batch's own partitions.  Returns the commit number.
-    """
-    before = table.last_commit()
-    spark = table.spark
-    staged, staged_counts = _stage(table, batch, schema, partition_by)
-    if not staged_counts:
-        return before
-    part_schema = T.StructType([*schema.fields, T.StructField(PART, T.StringType())])
-    batch_ids = spark.read.schema(part_schema).parquet(staged).select("row_id")
-    state = table.state()
-    touched = set(staged_counts)
-    if ids_move and state:
-        holders = table.read(schema).withColumn(PART, _part_key(partition_by)).join(batch_ids, "row_id", "left_semi")
-        touched |= {r[PART] for r in holders.select(PART).distinct().collect()}
-    existing = sorted(k for k in touched if k in state)
-    kept, kept_counts = None, {}
-    if existing:
-        remaining = table.read(schema, existing).join(batch_ids, "row_id", "left_anti")
-        kept, kept_counts = _stage(table, remaining, schema, partition_by)
-    parts = {}
-    for k in sorted(touched):
-        entries = []
-        if k in staged_counts:
-            entries.append((f"{staged}/{PART}={k}", staged_counts[k]))
-        if k in kept_counts:
-            entries.append((f"{kept}/{PART}={k}", kept_counts[k]))
-        parts[k] = entries
-    return table.commit(parts, expected_last=before)
+    if table.complete():
+        days = [r[0] for r in rows.select(day).distinct().collect()]
+        known = table.read(schema).where(F.col(day).isin(days)).select("row_id")
+        rows = rows.join(known, "row_id", "left_anti")
+    table.write(rows.select(*schema.names), partition_by=partition_by)
 
 
 @dataclass
@@ -159,71 +97,38 @@ class Store:
     spark: SparkSession
     root: str
 
-    def clean(self, spec: TableSpec) -> PartTable:
-        return PartTable(self.spark, f"{self.root.rstrip('/')}/{spec.name}")
+    def clean(self, spec: TableSpec) -> Batches:
+        return Batches(self.spark, f"{self.root.rstrip('/')}/{spec.name}")
 
-    def quarantine(self, spec: TableSpec) -> PartTable:
-        return PartTable(self.spark, f"{self.root.rstrip('/')}/{spec.name}_quarantine")
+    def quarantine(self, spec: TableSpec) -> Batches:
+        return Batches(self.spark, f"{self.root.rstrip('/')}/{spec.name}_quarantine")
 
     def read_clean(self, spec: TableSpec, first_day=None, last_day=None, models=None) -> DataFrame:
-        """The clean table, optionally only the partitions of some UTC days (and models).
-
-        Partitions are chosen from the commit log by their keys, so days and models
-        outside the request are never listed or opened.
-        """
-        table = self.clean(spec)
-        if first_day is None and last_day is None and models is None:
-            return table.read(spec.clean)
-        lo, hi = str(first_day or "0000-01-01"), str(last_day or "9999-12-31")
-        keys = []
-        for key in table.keys():
-            day = key.rsplit("_", 1)[-1]
-            model = key.rsplit("_", 1)[0] if "_" in key else None
-            if lo <= day <= hi and (models is None or model in models):
-                keys.append(key)
-        return table.read(spec.clean, keys)
+        """The clean table, optionally only some UTC days (and models), whose partitions alone are read."""
+        rows = self.clean(spec).read(spec.clean)
+        if first_day is not None:
+            rows = rows.where(F.col("day") >= F.lit(first_day))
+        if last_day is not None:
+            rows = rows.where(F.col("day") <= F.lit(last_day))
+        return rows if models is None else rows.where(F.col("model_name").isin(*models))
 
     def read_quarantine(self, spec: TableSpec) -> DataFrame:
         return self.quarantine(spec).read(spec.quarantine_schema())
 
 
-def load(store: Store, raw: DataFrame, spec: TableSpec, ids_move: bool = True) -> DataFrame:
-    """Clean ``raw`` rows, merge them into the clean table and their rejects into quarantine.
+def load(store: Store, raw: DataFrame, spec: TableSpec) -> DataFrame:
+    """Add the new clean rows of ``raw`` to the clean table and its new rejects to the quarantine.
 
-    Loading the same rows again rewrites the same partitions with the same content.
-    Returns the clean table as committed.
+    Returns the clean table.
     """
     clean, rejected = split(raw, spec)
-    merge_by_row_id(store.quarantine(spec), rejected, spec.quarantine_schema(), ("reason",), ids_move)
-    merge_by_row_id(store.clean(spec), clean, spec.clean, spec.partition_by, ids_move)
+    arrived = T.StructType([*spec.quarantine_schema().fields, T.StructField("arrived", T.DateType())])
+    rejected = rejected.withColumn("arrived", utc_day(epoch_seconds("received_at")))
+    add_new(store.quarantine(spec), rejected, arrived, ("reason", "arrived"), "arrived")
+    add_new(store.clean(spec), clean, spec.clean, spec.partition_by, "day")
     return store.read_clean(spec)
 
 
-def append_new(store: Store, raw: DataFrame, spec: TableSpec) -> list[str]:
-    """Add rows whose ``row_id`` is not loaded yet; returns the clean partitions touched.
-
-    Rows are immutable under their ``row_id`` (a re-delivery is an exact copy), so only
-    the ids of the batch's own partitions are read, and the new rows are added to each
-    partition as one more folder: older data is never rewritten.  A batch replayed after
-    a failure finds its rows loaded and adds nothing twice.
-    """
-    clean, rejected = split(raw, spec)
-    merge_by_row_id(store.quarantine(spec), rejected, spec.quarantine_schema(), ("reason",), ids_move=False)
-    table = store.clean(spec)
-    before = table.last_commit()
-    keyed = clean.withColumn(PART, _part_key(spec.partition_by))
-    touched = sorted(r[PART] for r in keyed.select(PART).distinct().collect())
-    if not touched:
-        return []
-    state = table.state()
-    loaded = table.read(spec.clean, [k for k in touched if k in state]).select("row_id")
-    folder, counts = _stage(table, clean.join(loaded, "row_id", "left_anti"), spec.clean, spec.partition_by)
-    if counts:
-        table.commit({k: [*state.get(k, []), (f"{folder}/{PART}={k}", n)] for k, n in counts.items()},
-                     expected_last=before)
-    return touched
-
-
 # DuckDB statements of the clean tables over views ``forecasts`` and ``observations``.
 CLEAN_FORECASTS_SQL = """
 SELECT DISTINCT *, CAST(to_timestamp(predicted_time) AT TIME ZONE 'UTC' AS DATE) AS day FROM forecasts

@@ -2,16 +2,15 @@
 
 Raw rows arrive as Parquet files in a landing folder and are read with the declared
 schema.  Every query keeps its progress in a checkpoint folder, so a stopped query
-restarts where it left off; every sink is idempotent per micro-batch (a replayed batch
-rewrites the same parts or adds nothing new), so a restart neither loses nor
-duplicates rows.  ``run`` drives a query over everything that has arrived
+restarts where it left off; every sink takes a replayed micro-batch without
+changing its result, so a restart neither loses nor duplicates rows.  ``run`` drives a query over everything that has arrived
 (``availableNow``) and returns when it is done, which is how a scheduled job or a test
 uses it; pass ``once=False`` to keep it running.
 
 No stream keeps Spark state: each uses its output table as its state, so state never
 grows beyond the output itself.  Deciding whether a ``row_id`` was loaded reads only the
-partitions a batch touches, the freshest series re-ranks a batch against the stored
-winners of its days, and the latest readings against the stored row of each station.
+days a batch touches, the freshest series keeps every micro-batch's winners and ranks them
+when read, and the latest readings are ranked against the stored row of each station.
 No watermark is set, because no row may be dropped for lateness.
 """
 
@@ -28,7 +27,8 @@ from leadtime.plans import loading
 from leadtime.plans import requests as R
 from leadtime.operators.ranking import first_per_group, freshest_per_bucket
 from leadtime.plans.backfill import SERIES_SCHEMA
-from leadtime.sources.parts import PartTable
+from leadtime.sources import published
+from leadtime.sources.batches import Batches
 
 COUNTS_SCHEMA = T.StructType([
     T.StructField("station_id", T.LongType()),
@@ -68,7 +68,7 @@ def ingest(spark: SparkSession, landing: str, store: loading.Store, spec: loadin
     """Load arriving raw rows into the clean table; rejects go to quarantine, known ids are dropped."""
 
     def batch(df: DataFrame, epoch: int) -> None:
-        loading.append_new(store, df, spec)
+        loading.load(store, df, spec)
 
     stream = landing_stream(spark, landing, spec.name, files_per_batch)
     return run(stream.writeStream.foreachBatch(batch), checkpoint, once)
@@ -88,10 +88,9 @@ def latest_by_station(spark: SparkSession, landing: str, out: str, checkpoint: s
 
     No streaming state is kept: the output table, one row per station, is the state.
     Each micro-batch takes its own latest row per station (greatest time, lowest
-    ``row_id`` on ties), ranks it against the stored row, and writes the result as a new
-    snapshot of the table.  A replayed batch yields the same snapshot.
+    ``row_id`` on ties), ranks it against the stored row, and publishes the result as a new
+    version of the table.  A replayed batch yields the same version.
     """
-    table = PartTable(spark, out)
     order = [F.col("time").desc(), F.col("__row_id").asc()]
 
     def batch(df: DataFrame, epoch: int) -> None:
@@ -100,10 +99,8 @@ def latest_by_station(spark: SparkSession, landing: str, out: str, checkpoint: s
             "station_id", "time", *[F.col(m).alias(S.MEASURE_OUTPUT_NAMES[m]) for m in S.MEASURES],
             F.col("row_id").alias("__row_id"),
         )
-        before = table.last_commit(fresh=True)
-        merged = first_per_group(table.read(_LATEST_STORED).unionByName(fresh), ["station_id"], order)
-        folder, n = table.write_part(merged)
-        table.commit({"latest": (folder, n)}, expected_last=before)
+        stored = published.read(spark, out, _LATEST_STORED)
+        published.publish(first_per_group(stored.unionByName(fresh), ["station_id"], order), out)
 
     stream = landing_stream(spark, landing, "observations", files_per_batch)
     return run(stream.writeStream.foreachBatch(batch), checkpoint, once)
@@ -112,11 +109,10 @@ def latest_by_station(spark: SparkSession, landing: str, out: str, checkpoint: s
 def read_latest(spark: SparkSession, out: str) -> DataFrame:
     schema = T.StructType([T.StructField("station_id", T.LongType()), T.StructField("time", T.LongType()),
                            *[T.StructField(S.MEASURE_OUTPUT_NAMES[m], T.DoubleType()) for m in S.MEASURES]])
-    return PartTable(spark, out).read(schema)
+    return published.read(spark, out, schema)
 
 
-# The stored series keeps the two hidden ranking keys beside the served columns, so a
-# later batch can be ranked against the stored winners; readers select only SERIES_SCHEMA.
+# The stored winners keep the two hidden ranking keys beside the served columns.
 _RANKED_SERIES = T.StructType([
     *SERIES_SCHEMA.fields,
     T.StructField("__dist", T.LongType()),
@@ -128,16 +124,12 @@ def freshest_buckets(spark: SparkSession, landing: str, out: str, checkpoint: st
                       once: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
     """Keep the freshest 15-minute series per station and model current as forecasts arrive.
 
-    No streaming state is kept: the series table is the state.  Each micro-batch ranks
-    its own rows per station, model and label (lowest lead, nulls last; nearest the label;
-    lowest ``row_id``), then re-ranks those winners against the stored winners of the UTC
-    label days it touches and rewrites just those days.  A revision arriving days late
-    therefore still replaces a worse row, without any watermark, and a replayed batch
-    produces the same days again.
+    No streaming state is kept.  Each micro-batch stores its own winners per station, model
+    and label, partitioned by the label's UTC day; ``read_series`` ranks the stored winners.
+    A revision arriving days late therefore still replaces a worse row, without any
+    watermark, and winners stored twice by a replay change nothing.
     """
-    table = PartTable(spark, out)
-    keys = ["station_id", "model_name", "predictedTime"]
-    order = [F.col("predictionOffset").asc_nulls_last(), F.col("__dist").asc(), F.col("__row_id").asc()]
+    table = Batches(spark, out)
 
     def batch(df: DataFrame, epoch: int) -> None:
         t = F.col("predicted_time")
@@ -151,69 +143,63 @@ def freshest_buckets(spark: SparkSession, landing: str, out: str, checkpoint: st
             *[F.col(m).alias(S.MEASURE_OUTPUT_NAMES[m]) for m in S.MEASURES],
             F.abs(t - F.col("label")).alias("__dist"), F.col("row_id").alias("__row_id"),
         )
-        day = utc_day("predictedTime").cast("string")
-        days = sorted(r["d"] for r in winners.select(day.alias("d")).distinct().collect())
-        if not days:
-            return
-        before = table.last_commit(fresh=True)
-        stored = table.read(_RANKED_SERIES, days)
-        merged = first_per_group(stored.unionByName(winners), keys, order).withColumn("__day", day)
-        folder = table.new_folder()
-        merged.hint("rebalance", "__day").write.mode("errorifexists").partitionBy("__day").parquet(folder)
-        counts = loading.written_counts(spark, folder, "__day")
-        table.commit({d: (f"{folder}/__day={d}", counts[d]) for d in days if d in counts}, expected_last=before)
+        table.write(winners.withColumn("day", utc_day("predictedTime")), partition_by=["day"])
 
     stream = landing_stream(spark, landing, "forecasts", files_per_batch)
     return run(stream.writeStream.foreachBatch(batch), checkpoint, once)
 
 
+def read_series(spark: SparkSession, out: str) -> DataFrame:
+    """The live series: per station, model and label the best of all stored winners."""
+    order = [F.col("predictionOffset").asc_nulls_last(), F.col("__dist").asc(), F.col("__row_id").asc()]
+    stored = Batches(spark, out).read(_RANKED_SERIES)
+    return first_per_group(stored, ["station_id", "model_name", "predictedTime"], order).select(*SERIES_SCHEMA.names)
+
+
 def hourly_counts(spark: SparkSession, landing: str, store: loading.Store, out: str, checkpoint: str,
                   once: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
     """Keep distinct readings per station and clock hour current, late readings included.
 
-    Each micro-batch first adds its new rows to the clean observation table (known
-    ``row_id``s dropped), then recounts the UTC days it touched from that table and
-    replaces those days in the counts table.  A repeated delivery therefore never counts
-    twice, however late, and no unbounded set of seen ids is kept in streaming state.
+    Each micro-batch first adds its new rows to the clean observation table, which drops
+    known ``row_id``s.  Every batch of that table is then counted once, under its own name:
+    one that a failure left uncounted is counted next time, and none twice.  ``read_counts``
+    adds the batches up, so no unbounded set of seen ids is kept in streaming state.
     """
     spec = loading.OBSERVATIONS
-    table = PartTable(spark, out)
+    table = Batches(spark, out)
 
     def batch(df: DataFrame, epoch: int) -> None:
-        days = loading.append_new(store, df, spec)
-        if not days:
-            return
-        rows = store.clean(spec).read(spec.clean, days)
-        counts = rows.groupBy("station_id", floor_to("time", HOUR).alias("hour_start")).agg(
-            F.count(F.lit(1)).alias("readings")
-        ).withColumn("__day", utc_day("hour_start").cast("string"))
-        folder = table.new_folder()
-        counts.hint("rebalance", "__day").write.mode("errorifexists").partitionBy("__day").parquet(folder)
-        written = loading.written_counts(spark, folder, "__day")
-        table.commit({d: ((f"{folder}/__day={d}", written[d]) if d in written else (None, 0)) for d in days})
+        loading.load(store, df, spec)
+        clean = store.clean(spec)
+        for name in sorted(set(clean.complete()) - set(table.complete())):
+            hour = floor_to("time", HOUR).alias("hour_start")
+            table.write(clean.read(spec.clean, [name]).groupBy("station_id", hour).agg(F.count(F.lit(1)).alias("readings")), name)
 
     stream = landing_stream(spark, landing, "observations", files_per_batch)
     return run(stream.writeStream.foreachBatch(batch), checkpoint, once)
 
 
+def read_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Distinct readings per station and clock hour."""
+    return Batches(spark, out).read(COUNTS_SCHEMA).groupBy("station_id", "hour_start").agg(F.sum("readings").alias("readings"))
+
+
 def request_answers(spark: SparkSession, landing: str, forecasts: DataFrame, out: str, checkpoint: str,
                     once: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
     """Answer forecast calls as they are logged, against the current forecast table.
 
-    Each micro-batch of calls is validated; invalid calls go to the quarantine part of
-    the batch, valid ones are answered by the same plan as the batch job, with the
-    forecast scan limited to the span of the batch's windows (a micro-batch holds recent
-    calls, so most row groups are skipped).  Both are committed under the batch's epoch,
-    so a replayed batch replaces its own parts.
+    Each micro-batch of calls is validated; invalid calls go to a quarantine, valid ones are
+    answered by the same plan as the batch job, with the forecast scan limited to the span
+    of the batch's windows (a micro-batch holds recent calls, so most row groups are
+    skipped).  Both are stored under the micro-batch's number, so a replay adds nothing;
+    ``out`` belongs to one ``checkpoint``.
     """
-    table = PartTable(spark, out)
+    table, rejects = Batches(spark, f"{out}/answers"), Batches(spark, f"{out}/quarantine")
 
     def batch(df: DataFrame, epoch: int) -> None:
         validated = R.validate(df)
-        answers = R.forecasts_for_requests(validated, forecasts, prune_to_calls=True)
-        a_folder, a_rows = table.write_part(answers)
-        q_folder, q_rows = table.write_part(validated.where(F.col("error").isNotNull()))
-        table.commit({f"answers/{epoch}": (a_folder, a_rows), f"quarantine/{epoch}": (q_folder, q_rows)})
+        rejects.write(validated.where(F.col("error").isNotNull()), str(epoch))
+        table.write(R.forecasts_for_requests(validated, forecasts, prune_to_calls=True), str(epoch))
 
     stream = landing_stream(spark, landing, "requests", files_per_batch)
     return run(stream.writeStream.foreachBatch(batch), checkpoint, once)
@@ -228,5 +214,4 @@ ANSWER_SCHEMA = T.StructType([
 
 
 def read_answers(spark: SparkSession, out: str) -> DataFrame:
-    table = PartTable(spark, out)
-    return table.read(ANSWER_SCHEMA, [k for k in table.keys() if k.startswith("answers/")])
+    return Batches(spark, f"{out}/answers").read(ANSWER_SCHEMA)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from leadtime.jobs import calls
 from leadtime.jobs import loading as J
 from leadtime.plans import backfill, history, loading
 from leadtime.plans import requests as R
-from leadtime.sources import parts
+from leadtime.sources.batches import Batches
 from leadtime.sources.tables import SchemaMismatch, read_table
 
 
@@ -49,21 +50,23 @@ def test_merge_of_later_batch_equals_whole_load(spark, small, scratch_dir):
     assert_same(twice, duck(small, loading.CLEAN_OBSERVATIONS_SQL))
 
 
-def test_failed_merge_leaves_table_unchanged(spark, tiny, scratch_dir, monkeypatch):
+def test_failed_merge_leaves_table_unchanged(spark, tiny, scratch_dir):
     raw = read_table(spark, tiny, "forecasts")
     store = loading.Store(spark, scratch_dir)
     loading.load(store, raw.where(F.col("row_id") % 2 == 0), loading.FORECASTS)
     before = sorted(normalise(store.read_clean(loading.FORECASTS).collect()), key=str)
+    last = raw.agg(F.max("row_id")).first()[0]
 
-    def fail(*args, **kwargs):
-        raise RuntimeError("stopped before commit")
+    def fail_at_the_end(row_id):
+        if row_id == last:
+            raise RuntimeError("stopped while writing")
+        return 0.0
 
-    monkeypatch.setattr(parts.PartTable, "commit", fail)
-    with pytest.raises(RuntimeError):
-        loading.merge_by_row_id(store.clean(loading.FORECASTS), loading.split(raw, loading.FORECASTS)[0],
-                                loading.FORECASTS.clean, loading.FORECASTS.partition_by)
-    monkeypatch.undo()
+    broken = raw.withColumn("light", F.udf(fail_at_the_end, "double")("row_id"))
+    with pytest.raises(Exception, match="stopped while writing"):
+        loading.load(store, broken, loading.FORECASTS)
     assert sorted(normalise(store.read_clean(loading.FORECASTS).collect()), key=str) == before
+    assert_same(loading.load(store, raw, loading.FORECASTS), duck(tiny, loading.CLEAN_FORECASTS_SQL))
 
 
 def test_ingest_rejects_missing_and_mistyped_columns(spark, scratch_dir):
@@ -83,7 +86,9 @@ def test_backfill_equals_history_and_resumes(spark, small, scratch_dir):
     forecasts = read_table(spark, small, "forecasts")
     partial = backfill.backfill_days(spark, forecasts, scratch_dir, days_per_job=5, stop_after=2)
     days = {r[0] for r in partial.select(F.expr("date_from_unix_date(floor(predictedTime / 86400))")).distinct().collect()}
-    assert len(days) == 10
+    labels = [r[0] for r in history.labelled(forecasts).select(F.expr("floor(label / 86400)")).distinct().collect()]
+    first = sorted({d // 5 for d in labels})[:2]
+    assert {(d - dt.date(1970, 1, 1)).days for d in days} == {d for d in labels if d // 5 in first}
     resumed = backfill.backfill_days(spark, forecasts, scratch_dir, days_per_job=5)
     assert_same(resumed, duck(small, history.FRESHEST_SERIES_SQL))
 
@@ -102,8 +107,7 @@ def test_answer_batch_counts_and_rerun(spark, small, scratch_dir):
         assert nf == fcn.get(rid, 0) and no == obn.get(rid, 0)
     again = J.answer_request_batch(spark, small, out=scratch_dir)
     assert sorted(normalise(again.collect()), key=str) == sorted(normalise(out.collect()), key=str)
-    table = parts.PartTable(spark, scratch_dir)
-    assert {k.split("/")[1] for k in table.keys()} == {
+    assert {k.split(".")[1] for k in Batches(spark, scratch_dir).complete()} == {
         "validated", "quarantine", "forecast_answers", "observation_answers",
         "forecast_answers_json", "observation_answers_json"}
 
@@ -129,8 +133,6 @@ def test_mirror_report(spark, small, scratch_dir):
 
 
 def test_one_day_batch_equals_that_days_calls(spark, small, scratch_dir):
-    import datetime as dt
-
     day = dt.date(2025, 4, 2)
     out = J.answer_request_batch(spark, small, out=scratch_dir, day=day)
     validated = calls.validate_requests(spark, small).where(F.expr("date_from_unix_date(floor(asked_at / 86400))") == F.lit(day))
@@ -142,8 +144,6 @@ def test_one_day_batch_equals_that_days_calls(spark, small, scratch_dir):
 
 
 def test_serving_from_clean_store_reads_only_window_days(spark, small, scratch_dir):
-    import datetime as dt
-
     from leadtime.functions.timegrid import utc_date
     from leadtime.plans import serving
 
@@ -151,6 +151,8 @@ def test_serving_from_clean_store_reads_only_window_days(spark, small, scratch_d
     store = loading.Store(spark, scratch_dir)
     as_of = 1743511980
     part = store.read_clean(loading.FORECASTS, utc_date(as_of), utc_date(as_of + 86400), models=["DMI"])
+    plan = part._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan and "model_name" in plan.split("PartitionFilters:")[1].split("]")[0]
     days = {r["day"] for r in part.select("day").distinct().collect()}
     assert days <= {utc_date(as_of), utc_date(as_of + 86400)}
     assert {r["model_name"] for r in part.select("model_name").distinct().collect()} == {"DMI"}
@@ -187,12 +189,11 @@ def test_answer_batch_resumes_after_a_stop(spark, small, scratch_dir, monkeypatc
     with pytest.raises(RuntimeError):
         answers.answer_batch(spark, read_table(spark, small, "requests"), read_table(spark, small, "forecasts"),
                              read_table(spark, small, "observations"), scratch_dir)
-    done = {k.split("/")[1] for k in parts.PartTable(spark, scratch_dir).keys()}
+    done = {k.split(".")[1] for k in Batches(spark, scratch_dir).complete()}
     assert done == {"validated", "quarantine", "forecast_answers"}
     monkeypatch.setattr(R, "observations_for_requests", real)
     resumed = answers.answer_batch(spark, read_table(spark, small, "requests"), read_table(spark, small, "forecasts"),
                                    read_table(spark, small, "observations"), scratch_dir)
     fresh = J.answer_request_batch(spark, small, out=f"{scratch_dir}-fresh")
     assert sorted(normalise(resumed.collect()), key=str) == sorted(normalise(fresh.collect()), key=str)
-    table = parts.PartTable(spark, scratch_dir)
-    assert len(table.state()["all/forecast_answers"]) == 1
+    assert len(list(Path(scratch_dir, "batch=all.forecast_answers.1").iterdir())) == 1

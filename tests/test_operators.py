@@ -63,18 +63,11 @@ def test_one_per_row_id_drops_only_copies(spark):
     assert sorted(r["row_id"] for r in one_per_row_id(df).collect()) == [1, 2, 3]
 
 
-def test_part_table_handles_empty_parts_and_commits(spark, scratch_dir):
-    from leadtime.sources.parts import PartTable
+def test_empty_batches(spark, scratch_dir):
+    from leadtime.sources.batches import Batches
 
-    table = PartTable(spark, scratch_dir)
-    empty = spark.createDataFrame([], "a long")
-    folder, n = table.write_part(empty)
-    assert n == 0
-    assert table.commit({}) == 0
-    assert table.commit({"x": (folder, n)}) == 1
-    assert table.read(empty.schema).count() == 0
-    folder2, n2 = table.write_part(spark.createDataFrame([(1,), (2,)], "a long"))
-    assert table.commit({"x": [(folder, n), (folder2, n2)], "y": None}) == 2
+    table, empty = Batches(spark, scratch_dir), spark.createDataFrame([], "a long")
+    table.write(empty, "x")
+    assert table.read(empty.schema).count() == 0 and set(table.complete()) == {"x"}
+    table.write(spark.createDataFrame([(1,), (2,)], "a long"), "y")
     assert sorted(r["a"] for r in table.read(empty.schema).collect()) == [1, 2]
-    assert table.commit({"x": None}) == 3
-    assert table.keys() == set()

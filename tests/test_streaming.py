@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from compare import assert_same, duck
 from leadtime.plans import history, loading, quality, readings
-from leadtime.sources.parts import PartTable
 from leadtime.sources.tables import read_table
 from leadtime.streaming import jobs
 
@@ -36,7 +35,7 @@ def test_ingest_survives_restart_and_replay(spark, odd, scratch_dir):
     jobs.ingest(spark, landing, store, loading.FORECASTS, f"{scratch_dir}/ck")
     assert_same(store.read_clean(loading.FORECASTS), duck(odd, loading.CLEAN_FORECASTS_SQL))
     # A micro-batch delivered again after a failure adds nothing.
-    loading.append_new(store, read_table(spark, odd, "forecasts"), loading.FORECASTS)
+    loading.load(store, read_table(spark, odd, "forecasts"), loading.FORECASTS)
     assert_same(store.read_clean(loading.FORECASTS), duck(odd, loading.CLEAN_FORECASTS_SQL))
 
 
@@ -45,10 +44,7 @@ def test_freshest_buckets_take_late_revisions(spark, odd, scratch_dir):
     jobs.freshest_buckets(spark, landing, f"{scratch_dir}/series", f"{scratch_dir}/ck")
     land(spark, odd, "forecasts", f"{scratch_dir}/landing", 4, 5)
     jobs.freshest_buckets(spark, landing, f"{scratch_dir}/series", f"{scratch_dir}/ck")
-    from leadtime.plans.backfill import SERIES_SCHEMA
-
-    series = PartTable(spark, f"{scratch_dir}/series").read(SERIES_SCHEMA)
-    assert_same(series, duck(odd, history.FRESHEST_SERIES_SQL))
+    assert_same(jobs.read_series(spark, f"{scratch_dir}/series"), duck(odd, history.FRESHEST_SERIES_SQL))
 
 
 def test_latest_and_hourly_counts_after_restart(spark, odd, scratch_dir):
@@ -60,8 +56,7 @@ def test_latest_and_hourly_counts_after_restart(spark, odd, scratch_dir):
     jobs.latest_by_station(spark, landing, f"{scratch_dir}/latest", f"{scratch_dir}/ck1")
     jobs.hourly_counts(spark, landing, store, f"{scratch_dir}/counts", f"{scratch_dir}/ck2")
     assert_same(jobs.read_latest(spark, f"{scratch_dir}/latest"), duck(odd, readings.LATEST_READING_SQL))
-    counts = PartTable(spark, f"{scratch_dir}/counts").read(jobs.COUNTS_SCHEMA)
-    assert_same(counts, duck(odd, quality.HOURLY_COUNTS_SQL))
+    assert_same(jobs.read_counts(spark, f"{scratch_dir}/counts"), duck(odd, quality.HOURLY_COUNTS_SQL))
 
 
 @pytest.mark.parametrize("files", [1, 3])
