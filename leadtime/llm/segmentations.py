@@ -159,6 +159,7 @@ class Lattice:
         self.choice[start, length] = chances
         np.cumsum(self.choice, axis=1, out=self.choice)
         last = np.append(firsts[1:], len(row)) - 1
+        self.known_ways: dict[int, list[tuple[float, int, int, float]]] = {}
         self.last = np.zeros(n, np.int64)
         self.last[order] = length[last]
 
@@ -190,8 +191,13 @@ class Lattice:
         return np.bincount(owner, minlength=len(words)), np.concatenate(pieces)[order] if pieces else owner, np.minimum(total, 0)
 
     def _ways(self, at: int) -> list[tuple[float, int, int, float]]:
-        """The pieces that can follow at a position: chance, piece, next position and score."""
-        out = []
+        """The pieces that can follow at a position: chance, piece, next position and score.
+
+        Texts share words, so what was worked out once is kept as long as the lattice.
+        """
+        if at in self.known_ways:
+            return self.known_ways[at]
+        out = self.known_ways[at] = []
         for length in np.flatnonzero(self.piece[at] >= 0):
             piece, after = int(self.piece[at, length]), int(at + length + 1)
             chance = math.exp(self.known.scores[piece] + self.rest[after] - self.rest[at])
