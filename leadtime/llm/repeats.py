@@ -317,10 +317,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         return _cut(texts, gone)
 
     # The input's columns stay inside ``row``, so none of them can clash with the spans.
-    text = F.col("text").cast("string")
-    rows = docs.select(F.struct("*").alias("row"), text.alias("text"), F.sha2(text.cast("binary"), 256).alias("text_key"))
+    rows = docs.select(F.struct("*").alias("row"), F.sha2(F.col("text").cast("string").cast("binary"), 256).alias("text_key"))
+    text = F.col("row.text").cast("string")
     joined = rows.join(spans, "text_key", "left")
-    joined = joined.withColumn("text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(cut("text", "spans")))
+    joined = joined.withColumn("text", F.when(F.col("spans").isNull(), text).otherwise(cut(text, "spans")))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
