@@ -78,8 +78,9 @@ def language_profiles(docs: DataFrame, size: int = PROFILE_SIZE) -> DataFrame:
     """
     known = docs.where("lang is not null and text is not null").select(F.col("lang").cast("string"), F.col("text").cast("string"))
     totals = known.mapInArrow(_count_grams, "lang string, gram long, times long").groupBy("lang", "gram").agg(F.sum("times").alias("times"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("times"), "gram")) - 1
-    return totals.withColumn("place", place).where(F.col("place") < size).select("lang", "gram", "place")
+    # Filtering on the plain row number lets Spark drop the rest before the shuffle.
+    number = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("times"), "gram"))
+    return totals.withColumn("number", number).where(F.col("number") <= size).select("lang", "gram", (F.col("number") - 1).alias("place"))
 
 
 def language_predictor(profiles: DataFrame, size: int = PROFILE_SIZE):

@@ -4,14 +4,17 @@
 cells, several times over, and each cell links its nearest members.  NN-descent then improves
 the links: at every node its neighbours, in both directions, meet and are compared with each
 other, since a neighbour of a neighbour is likely a neighbour too.  Vectors get one more
-component that makes all norms equal, so the nearest by angle is the largest inner product.
+component that makes all norms equal, so the nearest is also the largest inner product.  It
+is stored as what it falls short of the largest norm, which leaves distances as they are and
+keeps it small beside a few very long vectors.
 
 *Searching.*  A query keeps its best nodes so far.  Each hop opens the best ones not yet
 opened, scores their neighbours and keeps the best again, until nothing new is left to open.
 Only ids and the queries' own vectors travel; scoring happens where a block of nodes lies.
 
 Vectors that are null, empty, zero or of another length than most, or that hold a null or a
-non-finite component, take no part.  Equal scores are ordered by the smaller id.
+non-finite component, take no part; of rows that share a ``vec_id`` one takes part, the one
+with the least vector.  Equal scores are ordered by the smaller id.
 """
 
 from __future__ import annotations
@@ -54,6 +57,16 @@ def _best(df: DataFrame, by: str, other: str, size: int) -> DataFrame:
     return df.withColumn("_place", place).where(F.col("_place") <= size).drop("_place")
 
 
+def _closeness(x: np.ndarray) -> np.ndarray:
+    """Half the squared distance between all rows, negated; rows are infinitely far from themselves."""
+    products = x @ x.T
+    half = products.diagonal() / 2
+    products -= half[:, None]
+    products -= half
+    np.fill_diagonal(products, -np.inf)
+    return products
+
+
 def _links(src: np.ndarray, dst: np.ndarray, sim: np.ndarray) -> pa.Table:
     return pa.table({"src": pa.array(src, pa.int64()), "dst": pa.array(dst, pa.int64()), "sim": pa.array(sim, pa.float32())})
 
@@ -85,8 +98,7 @@ def _cell_links(nodes: DataFrame, total: int, scratch: Scratch) -> DataFrame:
 
     def link(table: pa.Table) -> pa.Table:
         x, ids = _matrix(table["vec"]), table["node"].to_numpy()
-        sims = x @ x.T
-        np.fill_diagonal(sims, -np.inf)
+        sims = _closeness(x)
         near = _top(sims, LINKS)
         found = np.take_along_axis(sims, near, 1)
         fine = np.isfinite(found)
@@ -115,8 +127,7 @@ def _descend(links: DataFrame, nodes: DataFrame, blocks: int) -> DataFrame:
         for a, b in zip(ends[:-1], ends[1:], strict=True):
             if b - a < 2:
                 continue
-            sims = x[a:b] @ x[a:b].T
-            np.fill_diagonal(sims, -np.inf)
+            sims = _closeness(x[a:b])
             near = _top(sims, 5)
             found = np.take_along_axis(sims, near, 1)
             better = found > least[a:b, None]
@@ -206,7 +217,7 @@ def nearest(vectors: DataFrame, asks, k: int = 20) -> DataFrame:
     """The ``k`` nearest found for each row of ``vectors`` that the condition ``asks`` selects, itself left out."""
     spark = vectors.sparkSession
     scratch = Scratch(spark, "nearest-vectors")
-    rows = usable_vectors(vectors).dropDuplicates(["vec_id"])
+    rows = usable_vectors(vectors).groupBy("vec_id").agg(F.min("vector").alias("vector"))
     # Of equal vectors only the least ids can be among the nearest.
     ranked = rows.withColumn("place", F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))).where(F.col("place") <= k + 1)
     nodes = ranked.groupBy("vector").agg(F.min("vec_id").alias("node"), F.sort_array(F.collect_list("vec_id")).alias("members"))
@@ -219,7 +230,8 @@ def nearest(vectors: DataFrame, asks, k: int = 20) -> DataFrame:
             packed = [np.array(v, np.float32).tobytes() for v in batch.column("levelled").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(packed, pa.binary())], names=["node", "vec"])
 
-    extra = F.sqrt(F.greatest(F.lit(largest or 0.0) - F.col("norm"), F.lit(0.0)))
+    largest = largest or 0.0
+    extra = F.col("norm") / (F.lit(math.sqrt(largest)) + F.sqrt(F.greatest(F.lit(largest) - F.col("norm"), F.lit(0.0))))
     levelled = scratch.keep(nodes.select("node", F.concat("vector", F.array(extra)).alias("levelled")).mapInArrow(floats, "node long, vec binary"), "levelled")
     graph = neighbour_graph(levelled, total, scratch)
 
@@ -229,8 +241,14 @@ def nearest(vectors: DataFrame, asks, k: int = 20) -> DataFrame:
     starts = starts.join(asking.select("query", F.col("node").alias("start")), "query")
     found = search(starts, levelled, graph, total, scratch)
 
-    # The query's own node is where the search begins; its other members are candidates too.
-    near = found.select("query", F.explode(F.slice("ids", 1, k + 10)).alias("node")).union(asking.select("query", "node")).distinct()
+    # All that 32-bit rounding could have kept out of the best are scored again.  The query's own
+    # node is where the search begins; its other members are candidates too.
+    size = F.size("levelled") + 1
+    lengths = asking.select("query", (F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)) * size * (math.sqrt(largest) * 2.0**-22)).alias("slack"))
+    least = F.coalesce(F.get("sims", F.lit(k)) - F.col("slack"), F.lit(-math.inf))
+    close = found.join(lengths, "query").withColumn("least", least)
+    close = close.select("query", F.slice("ids", F.lit(1), F.size(F.filter("sims", lambda s: s >= F.col("least")))).alias("ids"))
+    near = close.select("query", F.explode("ids").alias("node")).union(asking.select("query", "node")).distinct()
     product = F.aggregate(F.zip_with("vector", "asked", lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
     scored = near.join(asking.select("query", F.col("vector").alias("asked")), "query").join(nodes, "node")
     scored = scored.select("query", product.alias("score"), F.explode("members").alias("vec_id")).where("vec_id <> query")

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from leadtime.llm import bpe
 from leadtime.llm import textbatch as tb
-from leadtime.session import new_run_folder
 
 KEYS = ["source", "lang", "tokenizer"]
 IMAGE = "struct<source:string,lang:string,tokenizer:string,tokens:bigint>"
@@ -96,11 +95,3 @@ class TokenRollup:
         stored = self.spark.read.schema(TOTALS).parquet(*paths)
         summed = stored.groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
         return summed.where("documents <> 0 or tokens <> 0")
-
-
-def document_token_totals(spark: SparkSession, source: str) -> DataFrame:
-    """Load every document of the folder as one batch of inserts and return the totals."""
-    rollup = TokenRollup(spark, new_run_folder(spark, "token-totals"))
-    images = counted(spark.read.parquet(f"{source}/documents.parquet"), bpe.default_vocabulary(), "byte_bpe_50k")
-    rollup.commit("documents", inserts(images))
-    return rollup.totals()

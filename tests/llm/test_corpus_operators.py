@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -242,14 +243,41 @@ def test_token_totals_follow_inserts_revisions_and_deletes(spark, docs, scratch_
 
 
 def test_a_new_shard_only_takes_and_weights_hold(spark):
-    keys = spark.range(20000)
+    keys = spark.range(20000).select("id", F.lit(1).alias("region"))
     tree = [shardtree.Shard(0, 0, 0, 1.0), shardtree.Shard(0, 1, 1, 2.0), shardtree.Shard(1, 2, 2, 1.0)]
-    both = keys.select(shardtree.place(F.col("id"), tree).shard.alias("a"), shardtree.place(F.col("id"), [*tree, shardtree.Shard(0, 1, 3, 4.0)]).shard.alias("b"))
+    both = shardtree.place(shardtree.place(keys, F.col("id"), tree, "a"), F.col("id"), [*tree, shardtree.Shard(2, 3, 3, 4.0)], "b").select("a.shard", "b.shard").toDF("a", "b")
     share = {r.b: r["count"] / 20000 for r in both.groupBy("b").count().collect()}
     assert both.where("a <> b and b <> 3").count() == 0
     assert all(abs(share[i] - w / 8) < 0.015 for i, w in enumerate([1, 2, 1, 4]))
 
 
+def test_a_changed_weight_moves_rows_only_through_its_branches(spark):
+    tree = shardtree.shard_tree(16)
+    heavier = [leaf._replace(weight=3.0) if leaf.shard == 5 else leaf for leaf in tree]
+    moved = shardtree.place(shardtree.place(spark.range(20000), F.col("id"), tree, "a"), F.col("id"), heavier, "b").where("a <> b").collect()
+    assert moved
+    for row in moved:
+        # Shard 5 lies in region 0, rack 1: whoever moves goes up to the first level that changed.
+        if row.a.region != row.b.region:
+            assert row.b.region == 0
+        elif row.a.rack != row.b.rack:
+            assert (row.b.region, row.b.rack) == (0, 1)
+        else:
+            assert row.b.shard == 5
+
+
+def test_every_document_has_a_shard_and_a_slot(spark, docs, no_docs, texts, scratch_dir):
+    docs.drop("document", "m").write.parquet(f"{scratch_dir}/documents.parquet")
+    found = shardtree.document_shards(spark, scratch_dir).collect()
+    expected = Counter((i, len((t or "").encode()) + 1, zlib.crc32((t or "").encode())) for i, t in texts)
+    assert Counter((r.doc_id, r.size, r.text_crc32) for r in found) == expected
+    for shard in {r.shard for r in found}:
+        assert sorted(r.slot for r in found if r.shard == shard) == list(range(sum(r.shard == shard for r in found)))
+    assert all(0 <= r.shard < 16 and r.grown_shard in (r.shard, 16) for r in found)
+    no_docs.write.parquet(f"{scratch_dir}/none/documents.parquet")
+    assert shardtree.document_shards(spark, f"{scratch_dir}/none").count() == 0
+
+
 def test_numbers_are_gapless_per_group(spark):
     rows = spark.range(1000).withColumn("g", F.when(F.col("id") < 700, 0).otherwise(F.col("id") % 3))
     for row in numbering.numbered(rows, "g", F.pmod(F.xxhash64("id"), F.lit(5)), ["id"], "n").groupBy("g").agg(F.sort_array(F.collect_list("n")).alias("n")).collect():
@@ -271,6 +299,19 @@ def test_nearest_vectors_with_odd_rows(spark):
     assert hits >= 0.9 * 20 * len([i for i in fine if i % 20 == 0])
 
 
+def test_one_very_long_vector_hides_no_others(spark):
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(2500, 16))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    x[77] *= 10_000
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in neighbours.nearest(rows, F.col("vec_id") % 20 == 0).collect()}
+    scores = x @ x.T
+    np.fill_diagonal(scores, -np.inf)
+    best = {(i, int(j)) for i in range(0, 2500, 20) for j in np.argsort(-scores[i])[:20]}
+    assert len(found & best) >= 0.9 * len(best)
+
+
 @pytest.mark.parametrize(("links", "total"), [([(i, i + 1) for i in range(9)], 10), ([(0, i) for i in range(1, 601)], 200_000)])
 def test_search_follows_long_paths_and_keeps_more_in_large_graphs(spark, links, total):
     ids = sorted({i for link in links for i in link})
