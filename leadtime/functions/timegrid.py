@@ -74,6 +74,11 @@ def epoch_seconds(ts) -> Column:
     return F.unix_seconds(_col(ts))
 
 
+def known_from(received="received_at") -> Column:
+    """The first whole second at which a row received at a timestamp is known."""
+    return F.ceil(F.unix_micros(_col(received)) / F.lit(1_000_000)).cast("bigint")
+
+
 def instant(seconds: int) -> Column:
     """A timestamp literal for whole Unix seconds, for comparisons with ``received_at``."""
     return F.timestamp_seconds(F.lit(int(seconds)))

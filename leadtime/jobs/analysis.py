@@ -8,7 +8,7 @@ from leadtime import schema as S
 from leadtime.functions.timegrid import DAY, FINE_WIDTH, utc_day
 from leadtime.jobs import defaults as D
 from leadtime.operators.timeline import filter_time_range
-from leadtime.plans import combined, estimates, history, quality, readings, reliability, verification
+from leadtime.plans import accuracy, combined, estimates, history, quality, readings, reliability, training, verification
 from leadtime.session import source_folder
 from leadtime.sources.published import publish
 from leadtime.sources.tables import read_forecasts, read_observations, read_requests
@@ -222,3 +222,18 @@ def station_series_completeness(spark: SparkSession, source: str) -> DataFrame:
 def observation_daily_summary(spark: SparkSession, source: str) -> DataFrame:
     """Daily weather summary of every station from its readings."""
     return reliability.daily_summary(read_observations(spark, source))
+
+
+def forecast_version_history(spark: SparkSession, source: str) -> DataFrame:
+    """Every forecast that could ever be served for its bucket, with its time of validity."""
+    return history.version_history(read_forecasts(spark, source))
+
+
+def forecast_scorecard(spark: SparkSession, source: str) -> DataFrame:
+    """Error of the forecasts per model, lead day and measure, next to that of assuming no change."""
+    return accuracy.scorecard(read_forecasts(spark, source), read_observations(spark, source))
+
+
+def day_ahead_training_table(spark: SparkSession, source: str) -> DataFrame:
+    """What was known at every station and hour beside the temperature 24 hours later."""
+    return training.day_ahead_rows(read_observations(spark, source), read_forecasts(spark, source))

@@ -10,13 +10,13 @@ window cuts a bucket.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadtime import schema as S
-from leadtime.functions.timegrid import DAY, FINE_WIDTH, HOUR, bucket_label, floor_to
+from leadtime.functions.timegrid import DAY, FINE_WIDTH, HOUR, bucket_label, floor_to, known_from
 from leadtime.operators.bandjoin import range_join
-from leadtime.operators.ranking import first_per_group, freshest_order, freshest_per_bucket
+from leadtime.operators.ranking import best_at_some_time, first_per_group, freshest_per_bucket
 from leadtime.plans import history, serving
 from leadtime.plans.requests import SINGLE, cut_at_buckets
 
@@ -25,17 +25,9 @@ LOOKUP = ("station_id", "model_name", "as_of", "loaded_by")
 ALWAYS = 2**62
 
 
-def loaded_at(received: str = "received_at") -> Column:
-    """The first whole second at which a row is known."""
-    return F.ceil(F.unix_micros(received) / F.lit(1_000_000)).cast("bigint")
-
-
 def best_while_loaded(forecasts: DataFrame) -> DataFrame:
     """The rows that were the freshest of their 15-minute bucket at some load time, and since when (``loaded``)."""
-    bucket = Window.partitionBy("station_id", "model_name", "label")
-    ranked = history.labelled(forecasts).withColumn("loaded", loaded_at()).withColumn("place", F.row_number().over(bucket.orderBy(*freshest_order())))
-    best = F.min("place").over(bucket.orderBy("loaded"))
-    return ranked.withColumn("best", best).where("place = best").drop("place", "best")
+    return best_at_some_time(history.labelled(forecasts).withColumn("loaded", known_from()), history.SERIES_KEYS, "loaded")
 
 
 def _chosen(lookups: DataFrame, entries: DataFrame, span: DataFrame) -> DataFrame:
@@ -56,7 +48,7 @@ def this_time_tomorrow(lookups: DataFrame, forecasts: DataFrame) -> DataFrame:
     target = F.col("as_of") + DAY
     turn = floor_to(target, HOUR) - FINE_WIDTH // 2
     asked = lookups.select(*LOOKUP).distinct().withColumn("a", turn).withColumn("b", target + 1)
-    single = history.served_models(forecasts).withColumn("loaded", loaded_at()).withColumn("level", F.lit(SINGLE)).withColumn("at", F.col("predicted_time"))
+    single = history.served_models(forecasts).withColumn("loaded", known_from()).withColumn("level", F.lit(SINGLE)).withColumn("at", F.col("predicted_time"))
     whole = best_while_loaded(forecasts).withColumn("level", F.lit(FINE_WIDTH)).withColumnRenamed("label", "at")
     entries = single.unionByName(whole)
     t = F.col("predicted_time")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from leadtime import schema as S
 from leadtime.functions.timegrid import DAY, FINE_WIDTH, HOUR, bucket_label, floor_to, instant, utc_day
 from leadtime.operators.ranking import (
+    best_at_some_time,
     day_ahead_per_bucket,
     first_per_group,
     freshest_order,
@@ -47,6 +48,19 @@ def day_ahead_series(forecasts: DataFrame, lead: int = 24) -> DataFrame:
     return S.project_forecast(day_ahead_per_bucket(labelled(forecasts), SERIES_KEYS, lead=lead), SERIES_KEYS)
 
 
+def version_history(forecasts: DataFrame) -> DataFrame:
+    """Every forecast that was ever the freshest of its bucket, and from when until when it was.
+
+    At any moment the rows then valid are the freshest series over what had been received.
+    """
+    current = best_at_some_time(labelled(forecasts), SERIES_KEYS, "received_at")
+    replaced = F.lead("received_at").over(Window.partitionBy(*SERIES_KEYS, "label").orderBy("received_at"))
+    return current.select(
+        *SERIES_KEYS, F.col("label").alias("predictedTime"), F.col("received_at").alias("valid_from"), replaced.alias("valid_to"),
+        F.col("prediction_offset").alias("predictionOffset"), *S.measure_columns(),
+    )
+
+
 def as_received(forecasts: DataFrame, as_of: int, model: str = S.DEFAULT_MODEL) -> DataFrame:
     """The next-24-hour freshest series as it could have been served at ``as_of``.
 
@@ -170,6 +184,22 @@ SELECT {_SERIES_SQL} FROM (
 ) WHERE rn = 1
 """
 
+# A row is current when it arrives unless a better one is there, and until the first better one arrives.
+VERSION_HISTORY_SQL = f"""
+WITH c AS (
+  SELECT *, row_number() OVER (PARTITION BY station_id, model_name, label
+    ORDER BY prediction_offset ASC NULLS LAST, abs(predicted_time - label), row_id) AS place
+  FROM (SELECT DISTINCT * FROM ({_CANDIDATES_SQL}))
+)
+SELECT c.station_id, c.model_name, c.label AS "predictedTime", any_value(c.received_at) AS valid_from, min(b.received_at) AS valid_to,
+  any_value(c.prediction_offset) AS "predictionOffset", any_value(c.temperature) AS temperature, any_value(c.humidity) AS humidity,
+  any_value(c.wind_direction) AS "windDirection", any_value(c.wind_speed) AS "windSpeed", any_value(c.precipitation) AS precipitation,
+  any_value(c.light) AS light
+FROM c LEFT JOIN c b ON b.station_id = c.station_id AND b.model_name = c.model_name AND b.label = c.label AND b.place < c.place
+GROUP BY c.station_id, c.model_name, c.label, c.place
+HAVING count(CASE WHEN b.received_at <= c.received_at THEN 1 END) = 0
+"""
+
 AS_RECEIVED_NEXT_DAY_SQL = """
 SELECT station_id, label AS "predictedTime", prediction_offset AS "predictionOffset", temperature, humidity,
        wind_direction AS "windDirection", wind_speed AS "windSpeed", precipitation, light
