@@ -70,8 +70,12 @@ class Chunk:
         self.starts = tb.starts_of(np.asarray(sizes, np.int64))
         powers, self.inverse = _powers((len(self.data) // (1 << 20) + 1) << 20)
         self.sums = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(_byte_values()[self.data] * powers[: len(self.data)], out=self.sums[1:])
-        self.end = np.repeat(self.starts[1:], np.diff(self.starts))
+        # In place: a worker's memory follows the arrays of one chunk.
+        within = self.sums[1:]
+        within[:] = _byte_values()[self.data]
+        within *= powers[: len(self.data)]
+        np.cumsum(within, out=within)
+        self.end = np.repeat(self.starts[1:].astype(np.int32), np.diff(self.starts))
 
     def keys(self, at: np.ndarray, length: int) -> np.ndarray:
         """One key per string of ``length`` bytes from the given positions."""
@@ -81,8 +85,10 @@ class Chunk:
         """Positions in the cover that are followed by as many bytes as any tie shares."""
         covered = np.zeros(PERIOD, bool)
         covered[COVER] = True
-        at = np.arange(len(self.data)) - np.repeat(self.starts[:-1], np.diff(self.starts))
-        found = np.flatnonzero(covered[at % PERIOD])
+        at = np.arange(len(self.data), dtype=np.int32)
+        at -= np.repeat(self.starts[:-1].astype(np.int32), np.diff(self.starts))
+        at %= PERIOD
+        found = np.flatnonzero(covered[at])
         return found[found + LENGTH - PERIOD + 1 <= self.end[found]]
 
 
@@ -150,6 +156,8 @@ def _rows(batches):
     for batch in batches:
         for i in range(batch.num_rows):
             yield batch.slice(i, 1).to_pylist()[0]
+    # Workers live on after a task; what it needed should not stay with them.
+    pa.default_memory_pool().release_unused()
 
 
 def repeated_positions(chunks: DataFrame, keyed, buckets: int, width: int = 8) -> DataFrame:
@@ -224,12 +232,12 @@ def _chunks(docs: DataFrame) -> DataFrame:
             })
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist(), strict=True):
-                text = text or b""
+            for doc_id, text in zip(batch.column(0), batch.column(1).cast(pa.binary()), strict=True):
+                text = text.as_py() or b""
                 if held and held + len(text) > CHUNK_BYTES:
                     yield row()
                     number, ids, texts, held = number + 1, [], [], 0
-                ids.append(doc_id)
+                ids.append(doc_id.as_py())
                 texts.append(text)
                 held += len(text)
         if ids:

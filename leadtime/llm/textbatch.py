@@ -37,7 +37,9 @@ def text_sizes(texts: pa.Array) -> np.ndarray:
 def by_slices(texts: pa.Array, function, limit: int = SLICE_BYTES) -> pa.Array:
     """``function`` over byte-bounded slices of ``texts``, so memory does not follow the batch's row count."""
     parts = [function(texts.slice(a, b - a)) for a, b in slice_bounds(text_sizes(texts), limit)]
-    return pa.concat_arrays(parts) if parts else function(texts)
+    found = pa.concat_arrays(parts) if parts else function(texts)
+    pa.default_memory_pool().release_unused()
+    return found
 
 
 def over_texts(text: Column, function, result: str, limit: int = SLICE_BYTES) -> Column:
