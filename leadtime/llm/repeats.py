@@ -51,31 +51,42 @@ def _byte_values() -> np.ndarray:
     return tb.mix64(np.arange(1, 257, dtype=np.uint64))
 
 
-@functools.lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse modulo 2**64."""
-    out = []
-    for base in (_BASE, pow(_BASE, -1, 1 << 64)):
-        powers = np.full(size, base, np.uint64)
-        powers[0] = 1
-        out.append(np.multiply.accumulate(powers))
-    return out[0], out[1]
+def _powers(base: int, size: int) -> np.ndarray:
+    """Powers of a base modulo 2**64, from 0 on."""
+    powers = np.full(size, base, np.uint64)
+    powers[:1] = 1
+    return np.multiply.accumulate(powers, out=powers)
 
 
 class Chunk:
-    """Documents in a row, with the positions that may start a string of a given length."""
+    """Documents in a row, with the positions that may start a string of a given length.
+
+    What only some steps need is made when first asked for and goes with the chunk, since
+    workers outlive their tasks.
+    """
 
     def __init__(self, body: bytes, sizes: list[int]):
         self.data = np.frombuffer(body, np.uint8)
         self.starts = tb.starts_of(np.asarray(sizes, np.int64))
-        powers, self.inverse = _powers((len(self.data) // (1 << 20) + 1) << 20)
-        self.sums = np.zeros(len(self.data) + 1, np.uint64)
-        # In place: a worker's memory follows the arrays of one chunk.
-        within = self.sums[1:]
+
+    @functools.cached_property
+    def end(self) -> np.ndarray:
+        """Where the document around each position ends."""
+        return np.repeat(self.starts[1:].astype(np.int32), np.diff(self.starts))
+
+    @functools.cached_property
+    def sums(self) -> np.ndarray:
+        """Rolling sums, from whose differences the keys follow."""
+        sums = np.zeros(len(self.data) + 1, np.uint64)
+        within = sums[1:]
         within[:] = _byte_values()[self.data]
-        within *= powers[: len(self.data)]
+        within *= _powers(_BASE, len(self.data))
         np.cumsum(within, out=within)
-        self.end = np.repeat(self.starts[1:].astype(np.int32), np.diff(self.starts))
+        return sums
+
+    @functools.cached_property
+    def inverse(self) -> np.ndarray:
+        return _powers(pow(_BASE, -1, 1 << 64), len(self.data))
 
     def keys(self, at: np.ndarray, length: int) -> np.ndarray:
         """One key per string of ``length`` bytes from the given positions."""
