@@ -207,7 +207,7 @@ def repeated_positions(chunks: DataFrame, keyed, buckets: int, width: int = 8) -
 
     def settle(batches):
         for row in _rows(batches):
-            _, at, keys = keyed(row)
+            at, keys = keyed(row)[1:]
             dealt = Dealt(keys, buckets)
             hit, later = dealt.repeated, np.zeros(len(dealt.keys), bool)
             for answer in row["answers"] or []:
