@@ -164,3 +164,9 @@ def test_anomalies_flag_sentinels_and_match_exact_medians(spark, small):
     assert set(stats.index) == set(groups)
     for k, expected in stats.items():
         assert _rank_ok(groups[k], 0.5, expected), k
+
+
+def test_rain_models_that_cannot_be_fitted_keep_their_counts(spark, tiny):
+    rows = J.rain_occurrence_classifier(spark, tiny, split_at=0).collect()
+    assert [(r.model_name, r.train_rows, r.accuracy, r.auc) for r in rows] == [(m, 0, None, None) for m in ("DMI", "VIA")]
+    assert all(r.test_rows > 0 for r in rows)
