@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from compare import normalise
+from leadtime import schema as S
 from leadtime.plans import readings, serving
 from leadtime.plans import requests as R
 from leadtime.sources.tables import read_forecasts, read_observations, read_requests
@@ -73,3 +76,14 @@ def test_replay_at_odd_clock_phases_matches_brute_force(spark, odd, first):
     last = first + 30 * 3600
     got = history.this_time_tomorrow_replay(read_forecasts(spark, odd), first, last)
     assert_same(got, duck(odd, history.TOMORROW_REPLAY_SQL.format(first=first, last=last, model="DMI")))
+
+
+def test_answered_readings_are_not_shuffled(spark):
+    calls = spark.range(300).selectExpr("id request_id", "1000000L asked_at", "'range' kind", "1L station_id", "'DMI' model_name", "null hours", "'0' start_time", "'2000' end_time")
+    columns = [f"CAST(id AS double) {m}" for m in S.MEASURES]
+    readings = spark.range(2000).selectExpr("id row_id", "1L station_id", "id time", *columns)
+    answers = R.observations_for_requests(R.validate(calls), readings)
+    assert answers.count() == 300 * 2000
+    # Every step that deals rows out stands below the only join on keys.
+    plan = answers._jdf.queryExecution().sparkPlan().toString()
+    assert len(re.findall(r"\b(?:SortMergeJoin|BroadcastHashJoin|ShuffledHashJoin)\b", plan)) == 1
