@@ -124,6 +124,19 @@ def test_export_json_round_trip(spark, odd, scratch_dir):
     assert "NaN" not in "".join(lines)
 
 
+def test_readings_of_overlapping_calls_are_exported_packed(spark, scratch_dir):
+    calls = spark.range(200).selectExpr("id request_id", "1000000L asked_at", "'range' kind", "1L station_id", "'DMI' model_name", "CAST(null AS string) hours", "'0' start_time", "'500' end_time")
+    measures = ("temperature", "humidity", "wind_direction", "wind_speed", "precipitation", "light")
+    readings = spark.range(500).selectExpr("id row_id", "1L station_id", "id time", *(f"rand(1) {m}" for m in measures), "current_timestamp() received_at")
+    calls.write.parquet(f"{scratch_dir}/in/requests.parquet")
+    readings.write.parquet(f"{scratch_dir}/in/observations.parquet")
+    readings.selectExpr("row_id", "station_id", "'DMI' model_name", "time predicted_time", "1 prediction_offset", *measures, "received_at").write.parquet(f"{scratch_dir}/in/forecasts.parquet")
+    assert J.export_observation_answers_json(spark, f"{scratch_dir}/in", out=f"{scratch_dir}/out").distinct().count() == 200 * 500
+    J.answer_request_batch(spark, f"{scratch_dir}/in", out=f"{scratch_dir}/batch").count()
+    for folder in (f"{scratch_dir}/out", Batches(spark, f"{scratch_dir}/batch").complete()["all.observation_answers_json.1"].removeprefix("file:")):
+        assert sum(f.stat().st_size for f in Path(folder).glob("part-*")) < 20 * 200 * 500
+
+
 def test_mirror_report(spark, small, scratch_dir):
     report = {r["table_name"]: r for r in J.mirror_source_tables(spark, small, out=scratch_dir).collect()}
     for table in ("forecasts", "observations"):
