@@ -122,3 +122,21 @@ def test_bias_in_blocks_equals_one_pass(spark, block):
         bias += 0.1 * (e - bias)
     r = verification.recursive_bias(pairs, block_seconds=block).first()
     assert r.pairs == 60 and np.allclose([r.final_bias, r.raw_mae, r.corrected_mae], [bias, np.abs(errors).mean(), np.mean(left)])
+
+
+def test_answers_are_ranked_where_they_are_joined(spark, small):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = calls.forecast_for_requests(spark, small)._jdf.queryExecution().executedPlan().toString().splitlines()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    join = next(i for i, line in enumerate(plan) if "Join" in line and "__slot" in line)
+    assert not [line for line in plan[:join] if "Exchange" in line]
+    assert not [line for line in plan if "Exchange" in line and "level" in line]
+
+
+def test_an_index_of_many_runs_holds_one_row_a_second(spark, small):
+    row = read_forecasts(spark, small).where("model_name = 'DMI' and station_id is not null and predicted_time is not null").limit(1)
+    many = row.crossJoin(spark.range(5000)).withColumn("row_id", F.col("id")).withColumn("predicted_time", 10_000_000 + F.col("id") % 10).drop("id")
+    index = requests.winner_index(many).where(F.col("level") == requests.SINGLE)
+    assert index.select("predicted_time").distinct().count() == 10
+    assert index.groupBy("__slot").count().where("count > 10").count() == 0
