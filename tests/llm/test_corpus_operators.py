@@ -312,6 +312,21 @@ def test_one_very_long_vector_hides_no_others(spark):
     assert len(found & best) >= 0.9 * len(best)
 
 
+def test_nearest_vectors_are_found_in_every_shard(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_ROWS", 1500)
+    x = np.random.default_rng(3).normal(size=(6000, 16))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    nodes = spark.createDataFrame([(i, bytearray(v.astype(np.float32).tobytes())) for i, v in enumerate(x)], "node long, vec binary")
+    sizes = [r["count"] for r in neighbours.neighbour_graph(nodes, len(x), Scratch(spark, "test")).groupBy("shard").count().collect()]
+    assert len(sizes) == 4 and sum(sizes) == len(x) and max(sizes) < 1.2 * 1500
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in neighbours.nearest(rows, F.col("vec_id") % 60 == 0).collect()}
+    scores = x @ x.T
+    np.fill_diagonal(scores, -np.inf)
+    best = {(i, int(j)) for i in range(0, len(x), 60) for j in np.argsort(-scores[i])[:20]}
+    assert len(found) == len(best) and len(found & best) >= 0.9 * len(best)
+
+
 @pytest.mark.parametrize(("links", "total"), [([(i, i + 1) for i in range(9)], 10), ([(0, i) for i in range(1, 601)], 200_000)])
 def test_search_follows_long_paths_and_keeps_more_in_large_graphs(spark, links, total):
     ids = sorted({i for link in links for i in link})
