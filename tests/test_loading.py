@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import json
 from pathlib import Path
 
@@ -119,7 +120,7 @@ def test_export_json_round_trip(spark, odd, scratch_dir):
     from leadtime.plans.answers import json_safe
 
     assert sorted(normalise(back.collect()), key=str) == sorted(normalise(json_safe(want).collect()), key=str)
-    lines = [ln for f in Path(f"{scratch_dir}/fc").glob("part-*.json") for ln in f.read_text().splitlines()]
+    lines = [ln for f in Path(f"{scratch_dir}/fc").glob("part-*.json.gz") for ln in gzip.decompress(f.read_bytes()).decode().splitlines()]
     assert lines and all(set(json.loads(ln)) == set(want.columns) for ln in lines)
     assert "NaN" not in "".join(lines)
 
