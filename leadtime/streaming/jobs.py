@@ -185,13 +185,14 @@ def read_counts(spark: SparkSession, out: str) -> DataFrame:
 
 
 def request_answers(spark: SparkSession, landing: str, forecasts: DataFrame, out: str, checkpoint: str,
-                    once: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
+                    once: bool = True, files_per_batch: int | None = None, index: DataFrame | None = None) -> StreamingQuery:
     """Answer forecast calls as they are logged, against the current forecast table.
 
     Each micro-batch of calls is validated; invalid calls go to a quarantine, valid ones are
     answered by the same plan as the batch job, with the forecast scan limited to the span
     of the batch's windows (a micro-batch holds recent calls, so most row groups are
-    skipped).  Both are stored under the micro-batch's number, so a replay adds nothing;
+    skipped).  While the forecasts stay as they are, pass their stored ``index`` (see
+    ``leadtime.plans.requests``), or every micro-batch shuffles them again.  Both are stored under the micro-batch's number, so a replay adds nothing;
     ``out`` belongs to one ``checkpoint``.
     """
     table, rejects = Batches(spark, f"{out}/answers"), Batches(spark, f"{out}/quarantine")
@@ -199,7 +200,7 @@ def request_answers(spark: SparkSession, landing: str, forecasts: DataFrame, out
     def batch(df: DataFrame, epoch: int) -> None:
         validated = R.validate(df)
         rejects.write(validated.where(F.col("error").isNotNull()), str(epoch))
-        table.write(R.forecasts_for_requests(validated, forecasts, prune_to_calls=True), str(epoch))
+        table.write(R.forecasts_for_requests(validated, forecasts, prune_to_calls=True, index=index), str(epoch))
 
     stream = landing_stream(spark, landing, "requests", files_per_batch)
     return run(stream.writeStream.foreachBatch(batch), checkpoint, once)

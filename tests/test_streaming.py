@@ -77,3 +77,18 @@ def test_request_answers_match_batch(spark, small, scratch_dir, files):
     jobs.request_answers(spark, f"{scratch_dir}/landing/*", forecasts, f"{scratch_dir}/out", f"{scratch_dir}/ck",
                          files_per_batch=1)
     assert_same(jobs.read_answers(spark, f"{scratch_dir}/out"), duck(small, R.REQUEST_FORECAST_ANSWERS_SQL))
+
+
+def test_stored_index_answers_calls_without_being_shuffled(spark, odd, scratch_dir):
+    from leadtime.plans import requests as R
+
+    forecasts = read_table(spark, odd, "forecasts")
+    index = R.stored_index(R.winner_index(forecasts), f"{scratch_dir}/index")
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        answers = R.forecasts_for_requests(R.validate(read_table(spark, odd, "requests")), forecasts, index=index)
+        assert "Bucketed: true" in answers._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+        assert_same(answers, duck(odd, R.REQUEST_FORECAST_ANSWERS_SQL))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
