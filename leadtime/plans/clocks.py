@@ -15,28 +15,38 @@ from pyspark.sql import functions as F
 
 from leadtime import schema as S
 from leadtime.functions.timegrid import DAY, FINE_WIDTH, HOUR, bucket_label, floor_to, known_from
-from leadtime.operators.bandjoin import range_join
-from leadtime.operators.ranking import best_at_some_time, first_per_group, freshest_per_bucket
+from leadtime.operators.bandjoin import SLOT, slot_of
+from leadtime.operators.ranking import first_per_group, freshest_per_bucket, mark_best_at_some_time
 from leadtime.plans import history, serving
-from leadtime.plans.requests import SINGLE, cut_at_buckets
+from leadtime.plans.requests import PLACE, SINGLE, cut_at_buckets
+from leadtime.session import join_in_place
 
 LOOKUP = ("station_id", "model_name", "as_of", "loaded_by")
 # A ``loaded_by`` that leaves out no row.
 ALWAYS = 2**62
 
 
-def best_while_loaded(forecasts: DataFrame) -> DataFrame:
-    """The rows that were the freshest of their 15-minute bucket at some load time, and since when (``loaded``)."""
-    return best_at_some_time(history.labelled(forecasts).withColumn("loaded", known_from()), history.SERIES_KEYS, "loaded")
+def placed_rows(forecasts: DataFrame) -> DataFrame:
+    """Every row at its own time, and those that were the freshest of their 15-minute bucket at some load time also at its label.
+
+    ``level`` and ``at`` say which, ``loaded`` since when the row is known.  Rows are dealt out
+    by station, model and the hour of their label once.
+    """
+    t, label = F.col("predicted_time"), F.col("label")
+    rows = history.labelled(forecasts).withColumn("loaded", known_from()).withColumn(SLOT, slot_of(label, HOUR)).repartition(*PLACE)
+    marked = mark_best_at_some_time(rows, PLACE, "loaded", "was_best")
+    single, whole = (F.struct(F.lit(level).alias("level"), at.alias("at")) for level, at in ((SINGLE, t), (FINE_WIDTH, label)))
+    return marked.select(*rows.columns, F.inline(F.when(F.col("was_best"), F.array(single, whole)).otherwise(F.array(single))))
 
 
-def _chosen(lookups: DataFrame, entries: DataFrame, span: DataFrame) -> DataFrame:
-    """One bucket per lookup from the rows predicting ``a <= t < b``."""
-    level, t = F.col("level"), F.col("predicted_time")
+def _chosen(lookups: DataFrame, rows: DataFrame) -> DataFrame:
+    """One bucket per lookup from the ``placed_rows`` predicting ``a <= t < b``, joined and ranked where they lie."""
+    at, start, end = F.col("at"), F.col("from"), F.col("to")
     pieces = cut_at_buckets(lookups.withColumn("width", F.lit(FINE_WIDTH)))
-    pairs = range_join(pieces, entries, ["station_id", "model_name", "level"], "at", "from", "to", HOUR, span_from=span)
-    known = pairs.where("loaded <= loaded_by").withColumn("label", F.when(level == SINGLE, bucket_label(t)).otherwise(F.col("at")))
-    return first_per_group(freshest_per_bucket(known, LOOKUP), LOOKUP, serving.tomorrow_order(F.col("as_of") + DAY))
+    hours = F.sequence(slot_of(bucket_label(start), HOUR), slot_of(bucket_label(end - 1), HOUR))
+    pieces = pieces.withColumn(SLOT, F.explode(hours)).repartition(*PLACE)
+    pairs = rows.join(pieces, [*PLACE, "level"]).where((at >= start) & (at < end) & (F.col("loaded") <= F.col("loaded_by")))
+    return first_per_group(freshest_per_bucket(pairs, [*LOOKUP, SLOT]), LOOKUP, serving.tomorrow_order(F.col("as_of") + DAY))
 
 
 def this_time_tomorrow(lookups: DataFrame, forecasts: DataFrame) -> DataFrame:
@@ -45,18 +55,14 @@ def this_time_tomorrow(lookups: DataFrame, forecasts: DataFrame) -> DataFrame:
     Nearly every answer lies in the last hour or so of its window, so only lookups that find
     nothing there go through the rest of their day.
     """
+    join_in_place(forecasts.sparkSession)
     target = F.col("as_of") + DAY
     turn = floor_to(target, HOUR) - FINE_WIDTH // 2
     asked = lookups.select(*LOOKUP).distinct().withColumn("a", turn).withColumn("b", target + 1)
-    single = history.served_models(forecasts).withColumn("loaded", known_from()).withColumn("level", F.lit(SINGLE)).withColumn("at", F.col("predicted_time"))
-    whole = best_while_loaded(forecasts).withColumn("level", F.lit(FINE_WIDTH)).withColumnRenamed("label", "at")
-    entries = single.unionByName(whole)
-    t = F.col("predicted_time")
-    span = forecasts.select(F.explode(F.array(t - FINE_WIDTH, t + FINE_WIDTH)).alias("at"))
-
-    near = _chosen(asked, entries, span)
+    rows = placed_rows(forecasts)
+    near = _chosen(asked, rows)
     rest = asked.join(near.select(*LOOKUP), list(LOOKUP), "left_anti").withColumn("b", F.col("a")).withColumn("a", F.col("as_of"))
-    return S.project_forecast(near.unionByName(_chosen(rest, entries, span)), LOOKUP)
+    return S.project_forecast(near.unionByName(_chosen(rest, rows)), LOOKUP)
 
 
 def served_and_replayed(requests: DataFrame, forecasts: DataFrame) -> DataFrame:

@@ -134,6 +134,15 @@ def test_answers_are_ranked_where_they_are_joined(spark, small):
     assert not [line for line in plan if "Exchange" in line and "level" in line]
 
 
+def test_replay_deals_out_forecasts_once(spark, small):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = calls.forecast_keyed_by_request_clock_replay(spark, small)._jdf.queryExecution().executedPlan().toString().splitlines()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert [line for line in plan if "Join" in line and "__slot" in line]
+    assert not [line for line in plan if "Exchange" in line and "level" in line]
+
+
 def test_an_index_of_many_runs_holds_one_row_a_second(spark, small):
     row = read_forecasts(spark, small).where("model_name = 'DMI' and station_id is not null and predicted_time is not null").limit(1)
     many = row.crossJoin(spark.range(5000)).withColumn("row_id", F.col("id")).withColumn("predicted_time", 10_000_000 + F.col("id") % 10).drop("id")
