@@ -143,6 +143,11 @@ def test_replay_deals_out_forecasts_once(spark, small):
     assert not [line for line in plan if "Exchange" in line and "level" in line]
 
 
+def test_an_index_over_time_is_sorted_in_more_parts(spark, small):
+    index = requests.winner_index(read_forecasts(spark, small), as_known=True)
+    assert index.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_an_index_of_many_runs_holds_one_row_a_second(spark, small):
     row = read_forecasts(spark, small).where("model_name = 'DMI' and station_id is not null and predicted_time is not null").limit(1)
     many = row.crossJoin(spark.range(5000)).withColumn("row_id", F.col("id")).withColumn("predicted_time", 10_000_000 + F.col("id") % 10).drop("id")
